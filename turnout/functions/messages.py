@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DataType, DoubleType, IntegerType, LongType,
-                               StringType, StructType)
+                               StringType, StructField, StructType, VariantType)
 
 # JSON white space around a value.
 _JSON_WS = "[ \\t\\r\\n]*"
@@ -59,31 +59,62 @@ def field(node: Column, name: str) -> Column:
     return F.call_function("variant_get", node, F.lit(f"$.{name}"))
 
 
-def conforms(node: Column, dtype: DataType) -> Column:
-    """Whether every value under ``node`` has a kind that ``dtype`` accepts."""
-    k = kind(node)
-    ok_null = node.isNull() | (k == "VOID")
+def _shadow(dtype: DataType) -> DataType:
+    """``dtype`` with every scalar leaf replaced by VARIANT."""
     if isinstance(dtype, StructType):
-        here = k.startswith("OBJECT")
-        inner = F.lit(True)
-        for f in dtype.fields:
-            inner = inner & conforms(field(node, f.name), f.dataType)
-        return ok_null | (here & inner)
+        return StructType([StructField(f.name, _shadow(f.dataType), True) for f in dtype.fields])
     if isinstance(dtype, ArrayType):
-        elems = F.call_function("try_variant_get", node, F.lit("$"), F.lit("array<variant>"))
-        return ok_null | (k.startswith("ARRAY") &
-                          F.forall(elems, lambda e: conforms(e, dtype.elementType)))
+        return ArrayType(_shadow(dtype.elementType), True)
+    return VariantType()
+
+
+def _leaf_kind_ok(k: Column, dtype: DataType) -> Column:
     if isinstance(dtype, (LongType, IntegerType)):
-        return ok_null | k.isin(INTEGER_KINDS)
+        return k.isin(INTEGER_KINDS)
     if isinstance(dtype, DoubleType):
-        return ok_null | k.isin(INTEGER_KINDS + ["DOUBLE", "FLOAT"]) | k.startswith("DECIMAL")
+        return k.isin(INTEGER_KINDS + ["DOUBLE", "FLOAT"]) | k.startswith("DECIMAL")
     if isinstance(dtype, BooleanType):
-        return ok_null | (k == "BOOLEAN")
+        return k == "BOOLEAN"
     if isinstance(dtype, StringType):
-        return ok_null | (k == "STRING")
+        return k == "STRING"
     raise TypeError(f"no kind rule for {dtype}")
 
 
+def _leaves_ok(col: Column, dtype: DataType) -> Column:
+    if isinstance(dtype, StructType):
+        out = F.lit(True)
+        for f in dtype.fields:
+            out = out & _leaves_ok(col.getField(f.name), f.dataType)
+        return out
+    if isinstance(dtype, ArrayType):
+        return F.coalesce(F.forall(col, lambda e: _leaves_ok(e, dtype.elementType)), F.lit(True))
+    k = kind(col)
+    return col.isNull() | (k == "VOID") | _leaf_kind_ok(k, dtype)
+
+
+def leaf_variants(node: Column, dtype: DataType) -> Column:
+    """``node`` cast to ``dtype``'s shape with every scalar leaf kept as VARIANT.
+
+    The cast fails (null) if an object or array sits where the other or a
+    scalar belongs.
+    """
+    return F.call_function("try_variant_get", node, F.lit("$"), F.lit(_shadow(dtype).simpleString()))
+
+
+def leaves_conform(shadow: Column, dtype: DataType) -> Column:
+    """Whether a ``leaf_variants`` result exists and every leaf has an accepted kind."""
+    return F.coalesce(shadow.isNotNull() & _leaves_ok(shadow, dtype), F.lit(False))
+
+
+def conforms(node: Column, dtype: DataType) -> Column:
+    """Whether every value under ``node`` has a kind that ``dtype`` accepts.
+
+    One cast pulls the whole object apart into a struct whose leaves are still
+    VARIANT, then each scalar leaf is checked by its kind.
+    """
+    return leaves_conform(leaf_variants(node, dtype), dtype)
+
+
 def as_struct(node: Column, dtype: StructType) -> Column:
     """Cast a conforming VARIANT object to a struct of ``dtype``."""
-    return F.call_function("variant_get", node, F.lit("$"), F.lit(dtype.simpleString()))
+    return F.call_function("try_variant_get", node, F.lit("$"), F.lit(dtype.simpleString()))

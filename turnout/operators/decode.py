@@ -22,13 +22,21 @@ def classify_rsvp_messages(msgs: DataFrame) -> DataFrame:
 
     Reasons: ``not_json`` (the unwrapped text is not JSON), ``not_object``
     (JSON but not an object) and ``bad_type`` (a field of the RSVP schema
-    holds a value of the wrong kind).
+    holds a value of the wrong kind).  Each body is parsed at most twice (the
+    outer literal, then its content) and cast once; every stage is its own
+    column so later checks reuse it instead of re-parsing.
     """
-    text = M.unwrapped_text(F.col("value"))
-    staged = msgs.withColumn("_text", text).withColumn("_v", M.parsed(F.col("_text")))
+    ws_quote = F.col("value").rlike('^[ \\t\\r\\n]*"')
+    staged = (msgs.withColumn("_v1", M.parsed(F.col("value")))
+              .withColumn("_lit", F.coalesce(ws_quote & F.col("_v1").isNotNull(), F.lit(False)))
+              .withColumn("_text", F.when(F.col("_lit"), F.call_function(
+                  "variant_get", F.col("_v1"), F.lit("$"), F.lit("string"))).otherwise(F.col("value")))
+              .withColumn("_v", F.when(F.col("_lit"), M.parsed(F.col("_text"))).otherwise(F.col("_v1")))
+              .withColumn("_obj", F.col("_v").isNotNull() & F.col("_text").rlike("^[ \\t\\r\\n]*\\{"))
+              .withColumn("_leaves", F.when(F.col("_obj"), M.leaf_variants(F.col("_v"), schema.RSVP))))
     reason = (F.when(F.col("_v").isNull(), "not_json")
-              .when(~M.is_object_text(F.col("_text")), "not_object")
-              .when(~M.conforms(F.col("_v"), schema.RSVP), "bad_type"))
+              .when(~F.col("_obj"), "not_object")
+              .when(~M.leaves_conform(F.col("_leaves"), schema.RSVP), "bad_type"))
     return (staged.withColumn("_reason", reason)
             .withColumn("_rec", F.when(F.col("_reason").isNull(), M.as_struct(F.col("_v"), schema.RSVP))))
 
@@ -38,8 +46,10 @@ def decode_messages(msgs: DataFrame, topic: str | None = "rsvps") -> DataFrame:
     if topic is not None:
         msgs = msgs.where(F.col("topic") == topic)
     c = classify_rsvp_messages(msgs)
-    return (c.where(F.col("_reason").isNull())
-            .select(*MESSAGE_KEYS, *[F.col(f"_rec.{f}").alias(f) for f in RSVP_FIELDS]))
+    # Exploding a zero- or one-element array keeps the valid rows; unlike a
+    # filter, it is not pushed below the parsing, so every body is parsed once.
+    kept = c.select(*MESSAGE_KEYS, F.explode(F.when(F.col("_reason").isNull(), F.array("_rec"))).alias("_r"))
+    return kept.select(*MESSAGE_KEYS, *[F.col(f"_r.{f}").alias(f) for f in RSVP_FIELDS])
 
 
 def message_rejects(msgs: DataFrame, topic: str | None = "rsvps") -> DataFrame:
@@ -47,8 +57,8 @@ def message_rejects(msgs: DataFrame, topic: str | None = "rsvps") -> DataFrame:
     if topic is not None:
         msgs = msgs.where(F.col("topic") == topic)
     c = classify_rsvp_messages(msgs)
-    return (c.where(F.col("_reason").isNotNull())
-            .select("kafka_partition", "kafka_offset", "arrival", "value", F.col("_reason").alias("reason")))
+    return c.select("kafka_partition", "kafka_offset", "arrival", "value",
+                    F.explode(F.when(F.col("_reason").isNotNull(), F.array("_reason"))).alias("reason"))
 
 
 def landing(msgs: DataFrame) -> DataFrame:
@@ -59,11 +69,14 @@ def landing(msgs: DataFrame) -> DataFrame:
     which a JSON text can only hold as insignificant white space, become
     spaces so that every record stays on one line.
     """
-    lit = M.is_string_literal(F.col("value"))
-    obj = M.is_object_text(F.col("value"))
-    line = F.when(lit, M.unwrapped_text(F.col("value"))).when(obj, F.col("value"))
+    parsed = msgs.withColumn("_v1", M.parsed(F.col("value")))
+    ok = F.col("_v1").isNotNull()
+    lit = F.coalesce(F.col("value").rlike('^[ \\t\\r\\n]*"') & ok, F.lit(False))
+    obj = F.coalesce(F.col("value").rlike("^[ \\t\\r\\n]*\\{") & ok, F.lit(False))
+    line = (F.when(lit, F.call_function("variant_get", F.col("_v1"), F.lit("$"), F.lit("string")))
+            .when(obj, F.col("value")))
     t = F.col("arrival")
-    return msgs.select(
+    return parsed.select(
         "topic", "kafka_partition", "kafka_offset", "arrival", "value",
         F.regexp_replace(line, "\r\n|\r|\n", " ").alias("line"),
         F.date_format(t, "yyyy").alias("year"), F.date_format(t, "MM").alias("month"),
