@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same
-from turnout.operators import current, rankings, tables
+from turnout.operators import audit, current, rankings, tables
 from turnout.plans import archive_jobs as jobs
 
 CASES = [
@@ -32,6 +32,7 @@ CASES = [
     (jobs.topic_rsvp_counts, rankings.TOPIC_RSVP_COUNTS_SQL),
     (jobs.event_response_summary, rankings.EVENT_RESPONSE_SUMMARY_SQL),
     (jobs.hourly_feed_counts, rankings.HOURLY_FEED_COUNTS_SQL),
+    (jobs.key_audit, audit.KEY_AUDIT_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import current, rankings, tables
+from turnout.operators import audit, current, rankings, tables
 from turnout.session import configure
 from turnout.sources.archive import read_archive, table_path
 
@@ -136,3 +136,8 @@ def event_response_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived records per UTC hour and feed kind."""
     return rankings.hourly_feed_counts(archive(spark, data_dir))
+
+
+def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null keys, duplicate keys and dangling references of the seven tables."""
+    return audit.key_audit(tables.normalise(archive(spark, data_dir)))
