@@ -194,3 +194,17 @@ def test_dbscan_small_cases(spark):
     pairs = similarity.overlap_pairs(tags.tag_sets(lists))
     got = {r.id: (r.cluster, r.is_core) for r in clustering.dbscan(lists, pairs, 0.5, 2).collect()}
     assert got == {0: (0, True), 1: (0, True), 2: (-1, False), 3: (-1, False)}
+
+
+def test_classifier_holdout_accuracy(spark):
+    # Made-up tag lists of two kinds with disjoint tags; the labels are the kinds.
+    from turnout.operators import classifier
+    rows = [(i, [f"a{i % 5}", f"a{(i + 1) % 5}", "x"] if i % 2 else [f"b{i % 5}", f"b{(i + 2) % 5}"])
+            for i in range(200)]
+    lists = spark.createDataFrame(rows, "id long, urlkeys array<string>")
+    labels = spark.createDataFrame([(i, 7 if i % 2 else 3) for i in range(200)], "id long, cluster long")
+    assert classifier.holdout_accuracy(lists, labels) >= 0.95
+    model = classifier.fit(lists, labels)
+    unseen = spark.createDataFrame([(["a1", "a2"],), (["b4"],)], "urlkeys array<string>")
+    got = [r.cluster for r in classifier.label_records(model, unseen).collect()]
+    assert got == [7, 3]

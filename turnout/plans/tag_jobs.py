@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators import clustering, similarity, tags
+from turnout.operators import classifier, clustering, similarity, tags
 from turnout.plans.archive_jobs import archive
 
 GRID_EPS = [0.5, 0.6, 0.7, 0.8]
@@ -140,3 +140,11 @@ def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of the largest non-noise density cluster."""
     lists, _, labels = _clusters(spark, data_dir)
     return clustering.cluster_members(lists, labels)
+
+
+def cluster_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a tag-text classifier of density clusters and label every archived record."""
+    lists, _, labels = _clusters(spark, data_dir)
+    model = classifier.fit(lists, labels)
+    records = tags.rsvp_features(archive(spark, data_dir)).select("event_name", "group_name", "urlkeys")
+    return classifier.label_records(model, records)
