@@ -28,10 +28,12 @@ SQL_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings the jobs depend on to an existing session."""
+    """Apply the SQL settings the jobs depend on to an existing session and
+    make sure a checkpoint folder is known (see ``work_root``)."""
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    work_root(spark)
     return spark
 
 
