@@ -222,7 +222,7 @@ t AS (
          CASE WHEN kind = 'photo' THEN coalesce(ctime, mtime) ELSE coalesce(mtime, ctime) END AS ms,
          CASE kind WHEN 'rsvp' THEN rsvp_id WHEN 'comment' THEN id WHEN 'photo' THEN photo_id END AS rid
   FROM k)
-SELECT CAST(to_timestamp(((ms // 3600000) * 3600)::DOUBLE) AS TIMESTAMP) AS hour, kind,
+SELECT make_timestamp((ms // 3600000) * 3600000000) AS hour, kind,
        count(*) AS records, count(DISTINCT rid) AS ids
 FROM t GROUP BY ALL
 """
