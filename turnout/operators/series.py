@@ -115,16 +115,6 @@ def response_breakdown(msgs: DataFrame) -> DataFrame:
 
 # --- throttle -----------------------------------------------------------------
 
-def _greedy(t: list[int], start: int, last: int, gap: int) -> list[int]:
-    """Indexes emitted from ``start`` on, given the last emission time."""
-    out = []
-    for i in range(start, len(t)):
-        if t[i] - last > gap:
-            out.append(i)
-            last = t[i]
-    return out
-
-
 def throttle_updates(msgs: DataFrame, gaps: dict[str, float] | None = None,
                      chunk_s: int = CHUNK_SECONDS) -> DataFrame:
     """Rows emitted when more than the series' gap has passed since the last emission.
@@ -139,6 +129,17 @@ def throttle_updates(msgs: DataFrame, gaps: dict[str, float] | None = None,
     """
     gaps = gaps or THROTTLE_GAPS
     spark = msgs.sparkSession
+
+    # Defined here so that the task closures carry it by value.
+    def _greedy(t: list[int], start: int, last: int, gap: int) -> list[int]:
+        """Indexes emitted from ``start`` on, given the last emission time."""
+        out = []
+        for i in range(start, len(t)):
+            if t[i] - last > gap:
+                out.append(i)
+                last = t[i]
+        return out
+
     gap_rows = spark.createDataFrame([(s, int(round(g * 1_000_000))) for s, g in gaps.items()],
                                      "series string, gap_us long")
     rows = (msgs.where(F.col("topic").isin(list(gaps))).withColumn("_v", body())
