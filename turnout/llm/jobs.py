@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm import (byte_bpe, decontamination, language_id, line_dedup, quality_model, quality_rules, url_filter)
+from turnout.llm import (byte_bpe, decontamination, language_id, line_dedup, packing, pseudonyms, quality_model,
+                         quality_rules, set_join, url_filter)
 from turnout.llm.storage import stored
 from turnout.session import configure
 
@@ -79,3 +80,25 @@ def delete_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited."""
     return decontamination.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document's set of four-word shingles and the group of documents
+    that links of at least 85 percent similarity join it to."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    groups = set_join.similar_documents(docs, shingle_words=4, min_percent=85)
+    return set_join.count_shingles(docs, shingle_words=4).join(groups, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as rows of 2,048 token ids."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_ranks(spark))
+
+
+def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by linked pseudonyms.  The key
+    comes from the setting ``turnout.pseudonym.key``; releases that share a key share
+    pseudonyms."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.replace_personal_data(docs, spark.conf.get("turnout.pseudonym.key", "corpus"))
