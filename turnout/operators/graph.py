@@ -5,7 +5,8 @@ the smallest label among itself and its neighbours and (2) jumps every label
 to its own label's label (pointer jumping), which halves path lengths, so the
 rounds grow with the logarithm of the component diameter rather than the
 diameter.  Each round is a pair of joins and grouped minimums; the labels
-are checkpointed every round to cut the lineage.
+are checkpointed every round to cut the lineage.  Labels only ever fall, so the
+rounds end by themselves however long a chain is.
 """
 
 from __future__ import annotations
@@ -13,19 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` where ``component`` is the smallest id of the node's component.
 
-    ``nodes`` has ``id``; ``edges`` has ``a`` and ``b`` (both directions are
-    used).  Raises if the labels have not settled after ``max_rounds``.
+    ``nodes`` has ``id``; ``edges`` has ``a`` and ``b`` (both directions are used).
     """
     both = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
             .distinct().checkpoint(eager=True))
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         pushed = (both.join(labels.withColumnRenamed("id", "b"), "b")
                   .select(F.col("a").alias("id"), "label"))
         merged = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))
@@ -38,4 +36,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = jumped
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
