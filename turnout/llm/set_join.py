@@ -55,9 +55,9 @@ def bucket_keys(sets: list[np.ndarray], min_percent: int) -> tuple[np.ndarray, n
     """Keys of which any two linked sets share at least one, and each key's set.
 
     A set deals its shingles to the buckets of its size class, and to those of later
-    classes if it could link to a set there.  Two linked sets of a class differ in at
-    most ``differ`` buckets.  A set with more buckets of two shingles and more than
-    that must share one of those, so only these give keys: a single shingle may well
+    classes if it could link to a set there.  No linked set differs from it in more than
+    ``differ`` buckets.  A set with more buckets of two shingles and more than that
+    must share one of those, so only these give keys: a single shingle may well
     be a common phrase.  Any other set gives a key for each filled bucket, and one
     for each empty bucket too if no more than ``differ`` are filled.
     """
@@ -87,6 +87,7 @@ def bucket_keys(sets: list[np.ndarray], min_percent: int) -> tuple[np.ndarray, n
     high = np.bincount(bucket, tokens >> np.uint64(32), total).astype(np.uint64)
     held = np.bincount(bucket, minlength=total)
     owner = np.repeat(np.arange(len(chosen)), n_buckets)
+    differ = np.minimum(differ, sizes[chosen] * (100 - min_percent) // min_percent)
     few_pairs = np.bincount(owner, held > 1, len(chosen)) <= differ
     few_filled = np.bincount(owner, held > 0, len(chosen)) <= differ
     kept = (held > 1) | (few_pairs[owner] & (held > 0)) | few_filled[owner]
@@ -204,32 +205,37 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
         F.col("doc_id").cast("long").alias("doc_id"), "text")
     families = stored(_families(docs, shingle_words, min_percent), "families")
 
-    # Equal texts are linked already; one of them stands for all.
-    members = docs.join(families, "doc_id").withColumn("hash", F.xxhash64("text"))
+    # Equal texts are linked already; the one with the smallest id stands for all.
     first = F.min("doc_id").over(Window.partitionBy("family", "hash"))
-    members = stored(members.withColumn("known", first), "family-members")
-    copies = members.where("doc_id != known").select(F.col("doc_id").alias("a"), F.col("known").alias("b"))
-    members = members.where("doc_id = known").dropDuplicates(["doc_id", "hash"])
-
-    parts = members.groupBy("family").agg(F.ceil(F.count("*") / PART_DOCS).alias("parts")).where("parts > 0")
-    members = members.join(parts, "family").select(
-        "family", "parts", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"), "doc_id", "text", "known")
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("hash")).join(families, "doc_id").distinct()
+    hashed = stored(hashed.withColumn("known", first), "text-hashes")
+    copies = hashed.where("doc_id != known").select(F.col("doc_id").alias("a"), F.col("known").alias("b"))
+
+    # Who is compared with whom is settled before any text moves.
+    members = hashed.where("doc_id = known").drop("known")
+    parts = members.groupBy("family").agg(F.ceil(F.count("*") / PART_DOCS).alias("parts"))
+    members = stored(members.join(parts, "family").withColumns({
+        "part": F.pmod(F.xxhash64("doc_id"), F.col("parts")), "known": F.col("doc_id")}), "family-members")
+    texts = stored(docs.withColumn("hash", F.xxhash64("text")).join(
+        members, ["doc_id", "hash"], "left_semi")
+        .dropDuplicates(["doc_id", "hash"]), "member-texts")
     rank = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("doc_id", F.lit(1))))
     anchors = (members.where("parts > 1").withColumn("rank", rank).where(F.col("rank") <= ANCHORS).drop("rank")
                .withColumn("home", F.col("part")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                .where("part != home").drop("home"))
     inside = members.unionByName(anchors).withColumns({"block": F.lit(0), "query": F.lit(True)})
+    inside = inside.join(texts, ["doc_id", "hash"])
     links = stored(_compare(inside, shingle_words, min_percent).unionByName(copies), "links")
 
     large = members.where("parts > 1")
     if large.limit(1).count():
-        links = links.unionByName(stored(_across_parts(large, links, shingle_words, min_percent), "links-across"))
+        links = links.unionByName(stored(_across_parts(large, texts, links, shingle_words, min_percent), "links-across"))
     nodes = links.select(F.col("a").alias("id")).union(links.select("b"))
     return connected_components(nodes, links).select(
         F.col("id").alias("doc_id"), F.col("component").alias("component_id"))
 
 
-def _across_parts(members: DataFrame, links: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+def _across_parts(members: DataFrame, texts: DataFrame, links: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Links between what is still apart in large families.  One end of such a link
     lies outside the family's largest component, so only documents there search."""
     nodes = members.select(F.col("doc_id").alias("id"))
@@ -245,11 +251,12 @@ def _across_parts(members: DataFrame, links: DataFrame, shingle_words: int, min_
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     queries = asking.join(blocks, "family").select(
         "family", every.alias("part"), F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("blocks")).alias("block"),
-        "doc_id", "text", "known", F.lit(True).alias("query"))
+        "doc_id", "hash", "known", F.lit(True).alias("query"))
     searched = members.join(blocks, "family").select(
         "family", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        "doc_id", "text", "known", F.lit(False).alias("query"))
-    return _compare(queries.unionByName(searched), shingle_words, min_percent)
+        "doc_id", "hash", "known", F.lit(False).alias("query"))
+    rows = queries.unionByName(searched).join(texts, ["doc_id", "hash"])
+    return _compare(rows, shingle_words, min_percent)
 
 
 def count_shingles(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
