@@ -321,3 +321,16 @@ def test_republish_round_trip(spark, sf001):
         F.struct(*[F.col(f"group.{f.name}").alias(f.name) for f in schema.RSVP_GROUP.fields]).alias("group"))
     got = Counter(tuple(norm(v) for v in r) for r in back.select(want.columns).collect())
     assert got == Counter(tuple(norm(v) for v in r) for r in want.collect())
+
+
+def test_text_after_the_value_and_wrong_shapes_are_rejected(spark):
+    """Bodies made up for the test."""
+    bodies = {'{"rsvp_id":1} xyz': "not_json", '{"rsvp_id":1}{"rsvp_id":2}': "not_json", '{"rsvp_id":1},"a":{}': "not_json",
+              '{"rsvp_id":1,"event":5}': "bad_type", '{"rsvp_id":1,"event":[1]}': "bad_type",
+              '{"rsvp_id":1,"group":"x"}': "bad_type", '{"rsvp_id":1,"group":{"group_topics":{"a":1}}}': "bad_type",
+              '{"rsvp_id":1,"group":{"group_topics":[5]}}': "bad_type", '{"rsvp_id":1,"group":{"group_topics":[]}}': None,
+              '{"rsvp_id":1,"event":null}': None}
+    rows = [("rsvps", 0, i, dt.datetime(2017, 6, 1), body) for i, body in enumerate(bodies)]
+    msgs = spark.createDataFrame(rows, schema.MESSAGE)
+    got = {r.kafka_offset: r.reason for r in decode.message_rejects(msgs).collect()}
+    assert [got.get(i) for i in range(len(bodies))] == list(bodies.values())

@@ -25,7 +25,14 @@ INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def _variant(text: Column) -> Column:
-    return F.call_function("try_parse_json", text)
+    """``text`` as a VARIANT, or null unless it is one whole JSON value.
+
+    The parser stops after the first value, so the text is parsed inside an object
+    and inside an array: whatever follows the value breaks at least one of the two.
+    """
+    inside = F.call_function("try_parse_json", F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.when(alone, F.call_function("try_variant_get", inside, F.lit("$.v"), F.lit("variant")))
 
 
 def is_string_literal(value: Column) -> Column:
@@ -92,6 +99,22 @@ def _leaves_ok(col: Column, dtype: DataType) -> Column:
     return col.isNull() | (k == "VOID") | _leaf_kind_ok(k, dtype)
 
 
+def shapes_conform(node: Column, dtype: DataType, path: str = "$") -> Column:
+    """Whether objects and arrays sit exactly where ``dtype`` has structs and arrays.
+    Nulls and absent fields conform; an array's elements must all be objects if
+    ``dtype`` says so."""
+    found = kind(F.call_function("try_variant_get", node, F.lit(path), F.lit("variant")))
+    if isinstance(dtype, ArrayType):
+        nested = isinstance(dtype.elementType, StructType)
+        right = found.startswith("ARRAY<OBJECT") | (found == "ARRAY<VOID>") if nested else found.startswith("ARRAY")
+        return F.coalesce((found == "VOID") | right, F.lit(True))
+    out = F.coalesce((found == "VOID") | found.startswith("OBJECT"), F.lit(True))
+    for f in dtype.fields:
+        if isinstance(f.dataType, (StructType, ArrayType)):
+            out = out & shapes_conform(node, f.dataType, f"{path}.{f.name}")
+    return out
+
+
 def leaf_variants(node: Column, dtype: DataType) -> Column:
     """``node`` cast to ``dtype``'s shape with every scalar leaf kept as VARIANT.
 

@@ -36,7 +36,8 @@ def classify_rsvp_messages(msgs: DataFrame) -> DataFrame:
               .withColumn("_leaves", F.when(F.col("_obj"), M.leaf_variants(F.col("_v"), schema.RSVP))))
     reason = (F.when(F.col("_v").isNull(), "not_json")
               .when(~F.col("_obj"), "not_object")
-              .when(~M.leaves_conform(F.col("_leaves"), schema.RSVP), "bad_type"))
+              .when(~M.leaves_conform(F.col("_leaves"), schema.RSVP)
+                    | ~M.shapes_conform(F.col("_v"), schema.RSVP), "bad_type"))
     return (staged.withColumn("_reason", reason)
             .withColumn("_rec", F.when(F.col("_reason").isNull(), M.as_struct(F.col("_v"), schema.RSVP))))
 

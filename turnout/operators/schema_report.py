@@ -44,7 +44,7 @@ def _children(nodes: DataFrame) -> DataFrame:
     return members.unionByName(elems).withColumn("cls", _kind_class(F.col("node")))
 
 
-def schema_report(msgs: DataFrame, max_depth: int = 64) -> DataFrame:
+def schema_report(msgs: DataFrame) -> DataFrame:
     """One row per leaf path of all decoded objects: ``path``, ``type``."""
     text = M.unwrapped_text(F.col("value"))
     objs = (msgs.select(text.alias("t")).where(M.is_object_text(F.col("t")))
@@ -56,7 +56,7 @@ def schema_report(msgs: DataFrame, max_depth: int = 64) -> DataFrame:
     # Each level is persisted so that the next one and the final union read
     # it instead of re-parsing the messages; a lost block is recomputed.
     seen = []
-    for _ in range(max_depth):
+    while True:
         level = level.persist(StorageLevel.MEMORY_AND_DISK)
         seen.append(level.select("path", "anc", "cls"))
         if level.where(F.col("cls").isin("object", "array")).isEmpty():

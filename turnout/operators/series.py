@@ -67,8 +67,8 @@ def score_points(msgs: DataFrame) -> DataFrame:
 
 
 def signed_points(msgs: DataFrame, n: int = 20) -> DataFrame:
-    """The newest ``n`` score points, each marked positive (> 0) or not."""
-    return (score_points(msgs).orderBy(*[F.desc(c) for c in ORDER]).limit(n)
+    """The newest ``n`` score points from old to new, each marked positive (> 0) or not."""
+    return (score_points(msgs).orderBy(*[F.desc(c) for c in ORDER]).limit(n).orderBy(*ORDER)
             .select("kafka_partition", "kafka_offset", "arrival", "value",
                     (F.col("value") > 0).alias("positive")))
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from turnout.functions.ordering import with_sorted_index
 
-TOKEN_PATTERN = r"(?U)\w{2,}"
+TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 MAX_FEATURES = 1000
 MIN_DF = 2
 MAX_DF = 0.95
