@@ -1,38 +1,61 @@
-"""Connected components of an edge table by iterative min-label propagation.
-
-Every node starts labelled with its own id.  Each round (1) gives every node
-the smallest label among itself and its neighbours and (2) jumps every label
-to its own label's label (pointer jumping), which halves path lengths, so the
-rounds grow with the logarithm of the component diameter rather than the
-diameter.  Each round is a pair of joins and grouped minimums; the labels
-are checkpointed every round to cut the lineage.  Labels only ever fall, so the
-rounds end by themselves however long a chain is.
+"""Connected components of an edge table by repeated contraction.
+
+Each round gives the nodes a fresh random order, merges every node into the first of
+itself and its neighbours, and rewrites the edges between what is left.  The last node
+of the order always goes, and on average a fixed share of all nodes does, so the
+graph shrinks quickly even if it is one long chain.  Reading the merges backwards
+leads every node to its component.  Each round is a grouped minimum, so a node with
+very many edges is reduced before the shuffle, and two joins with the merges.
+Edges and merges are written to the shared work folder every round.  That cuts the
+lineage; a checkpoint would also keep the filters' constraints, which pile up until
+planning takes longer than the work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.session import new_run_dir
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    spark, path = rows.sparkSession, new_run_dir(rows.sparkSession, "components")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` where ``component`` is the smallest id of the node's component.
 
     ``nodes`` has ``id``; ``edges`` has ``a`` and ``b`` (both directions are used).
     """
-    both = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .distinct().checkpoint(eager=True))
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
-    while True:
-        pushed = (both.join(labels.withColumnRenamed("id", "b"), "b")
-                  .select(F.col("a").alias("id"), "label"))
-        merged = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))
-        hop = merged.select(F.col("id").alias("label"), F.col("label").alias("label2"))
-        jumped = (merged.join(hop, "label", "left")
-                  .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("component"))
+    links = edges.select("a", "b").where("a != b")
+    links = _written(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    merges = []
+    for seed in count():
+        if not links.limit(1).count():
+            break
+
+        def place(node: str) -> Column:
+            return F.struct(F.xxhash64(node, F.lit(seed)).alias("place"), F.col(node).alias("id"))
+
+        merged = _written(links.groupBy("a").agg(F.min(place("b")).alias("first"))
+                          .select("a", F.least("first", place("a"))["id"].alias("into")))
+        merges.append(merged)
+        links = _written(links.join(merged, "a").select("b", F.col("into").alias("from"))
+                         .join(merged.withColumnRenamed("a", "b"), "b").where("from != into")
+                         .select(F.col("from").alias("a"), F.col("into").alias("b")).distinct())
+
+    ends = nodes.select("id").distinct().withColumn("end", F.col("id"))
+    if merges:
+        last = merges.pop().select("a", F.col("into").alias("end"))
+        for merged in reversed(merges):
+            last = (merged.join(last.withColumnRenamed("a", "into"), "into", "left")
+                    .select("a", F.coalesce("end", "into").alias("end")))
+        ends = _written(ends.drop("end").join(last.withColumnRenamed("a", "id"), "id", "left")
+                        .select("id", F.coalesce("end", "id").alias("end")))
+    smallest = ends.groupBy("end").agg(F.min("id").alias("component"))
+    return _written(ends.join(smallest, "end").select("id", "component"))
