@@ -31,49 +31,69 @@ def topic_keys(topics: Column) -> Column:
     return F.coalesce(F.transform(topics, lambda t: t["urlkey"]), F.array().cast("array<string>"))
 
 
+def rsvp_versions(raw: DataFrame) -> DataFrame:
+    """Every landed version of every RSVP."""
+    return rsvp_rows(raw).where(F.col("rsvp_id").isNotNull())
+
+
 def current_rsvps(raw: DataFrame) -> DataFrame:
     """Latest version of every RSVP (comment and photo records excluded)."""
-    values = [c for c in RSVP_COLUMNS if c != "rsvp_id"]
-    return latest_by_key(rsvp_rows(raw).where(F.col("rsvp_id").isNotNull()), "rsvp_id", values)
+    return latest_by_key(rsvp_versions(raw), "rsvp_id", [c for c in RSVP_COLUMNS if c != "rsvp_id"])
 
 
-def current_members(raw: DataFrame) -> DataFrame:
-    """Latest name and photo of every member, from RSVP records only."""
-    rows = raw.where(F.col("rsvp_id").isNotNull()).select(
+def member_versions(raw: DataFrame) -> DataFrame:
+    """The member as each RSVP record states it, with the record's ``mtime``."""
+    return raw.where(F.col("rsvp_id").isNotNull()).select(
         F.col("member.member_id").alias("member_id"), F.col("mtime"),
         F.col("member.member_name").alias("member_name"), F.col("member.photo").alias("photo"))
-    return latest_by_key(rows, "member_id", ["member_name", "photo"])
+
+
+def current_members(raw: DataFrame) -> DataFrame:
+    """Latest name and photo of every member, from RSVP records only."""
+    return latest_by_key(member_versions(raw), "member_id", ["member_name", "photo"])
 
 
 GROUP_VALUE_COLUMNS = ["group_name", "group_urlname", "group_city", "group_state",
                        "group_country", "group_lat", "group_lon", "urlkeys"]
 
 
-def current_groups(raw: DataFrame) -> DataFrame:
-    """Latest name, place and topic list of every group."""
-    rows = raw.where(F.col("rsvp_id").isNotNull()).select(
+def group_versions(raw: DataFrame) -> DataFrame:
+    """The group as each RSVP record states it, with the record's ``mtime``."""
+    return raw.where(F.col("rsvp_id").isNotNull()).select(
         F.col("group.group_id").alias("group_id"), F.col("mtime"),
         *[F.col(f"group.{c}").alias(c) for c in GROUP_VALUE_COLUMNS[:-1]],
         topic_keys(F.col("group.group_topics")).alias("urlkeys"))
-    return latest_by_key(rows, "group_id", GROUP_VALUE_COLUMNS)
 
 
-def current_events(raw: DataFrame) -> DataFrame:
-    """Latest name, link and start time of every event."""
-    rows = raw.where(F.col("rsvp_id").isNotNull()).select(
+def current_groups(raw: DataFrame) -> DataFrame:
+    """Latest name, place and topic list of every group."""
+    return latest_by_key(group_versions(raw), "group_id", GROUP_VALUE_COLUMNS)
+
+
+def event_versions(raw: DataFrame) -> DataFrame:
+    """The event as each RSVP record states it, with the record's ``mtime``."""
+    return raw.where(F.col("rsvp_id").isNotNull()).select(
         F.col("event.event_id").alias("event_id"), F.col("mtime"),
         F.col("event.event_name").alias("event_name"), F.col("event.event_url").alias("event_url"),
         F.col("event.time").alias("time"))
-    return latest_by_key(rows, "event_id", ["event_name", "event_url", "time"])
 
 
-def current_venues(raw: DataFrame) -> DataFrame:
-    """Latest name and coordinates of every venue, (0, 0) included."""
-    rows = raw.where(F.col("rsvp_id").isNotNull()).select(
+def current_events(raw: DataFrame) -> DataFrame:
+    """Latest name, link and start time of every event."""
+    return latest_by_key(event_versions(raw), "event_id", ["event_name", "event_url", "time"])
+
+
+def venue_versions(raw: DataFrame) -> DataFrame:
+    """The venue as each RSVP record states it, with the record's ``mtime``."""
+    return raw.where(F.col("rsvp_id").isNotNull()).select(
         F.col("venue.venue_id").alias("venue_id"), F.col("mtime"),
         F.col("venue.venue_name").alias("venue_name"), F.col("venue.lat").alias("lat"),
         F.col("venue.lon").alias("lon"))
-    return latest_by_key(rows, "venue_id", ["venue_name", "lat", "lon"])
+
+
+def current_venues(raw: DataFrame) -> DataFrame:
+    """Latest name and coordinates of every venue, (0, 0) included."""
+    return latest_by_key(venue_versions(raw), "venue_id", ["venue_name", "lat", "lon"])
 
 
 def _latest_sql(select_rows: str, key: str, values: list[str]) -> str:

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.operators import audit, current, rankings, tables
-from turnout.session import configure
+from turnout.operators.tables import RSVP_COLUMNS
+from turnout.session import configure, new_run_dir
 from turnout.sources.archive import read_archive, table_path
+from turnout.sources.sinks import CurrentTable
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,29 +90,35 @@ def top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_topics(tables.table_groups_topics(archive(spark, data_dir)))
 
 
-def current_rsvps(spark: SparkSession, data_dir: str) -> DataFrame:
+def _upserted(spark: SparkSession, rows: DataFrame, key: str, path: str | None) -> DataFrame:
+    """The current table at ``path`` (a new one if null) after an upsert of ``rows``."""
+    values = [c for c in rows.columns if c not in (key, "mtime")]
+    return CurrentTable(spark, path or new_run_dir(spark, "current"), key, values).upsert(rows)
+
+
+def current_rsvps(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Latest version of every RSVP."""
-    return current.current_rsvps(archive(spark, data_dir))
+    return _upserted(spark, current.rsvp_versions(archive(spark, data_dir)), "rsvp_id", path).select(*RSVP_COLUMNS)
 
 
-def current_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_members(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Latest name and photo of every member."""
-    return current.current_members(archive(spark, data_dir))
+    return _upserted(spark, current.member_versions(archive(spark, data_dir)), "member_id", path).drop("mtime")
 
 
-def current_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_groups(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Latest name, place and topic list of every group."""
-    return current.current_groups(archive(spark, data_dir))
+    return _upserted(spark, current.group_versions(archive(spark, data_dir)), "group_id", path).drop("mtime")
 
 
-def current_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_events(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Latest name, link and start of every event."""
-    return current.current_events(archive(spark, data_dir))
+    return _upserted(spark, current.event_versions(archive(spark, data_dir)), "event_id", path).drop("mtime")
 
 
-def current_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_venues(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Latest name and coordinates of every venue."""
-    return current.current_venues(archive(spark, data_dir))
+    return _upserted(spark, current.venue_versions(archive(spark, data_dir)), "venue_id", path).drop("mtime")
 
 
 def most_active_members_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,20 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return SJ.replay_source(spark, data_dir, "feed_messages")
 
 
+def _topics(spark: SparkSession) -> sinks.TopicSink:
+    return sinks.TopicSink("parquet", new_run_dir(spark, "topics"))
+
+
+def _published(payloads: DataFrame, topic: str, sink: sinks.TopicSink | None) -> DataFrame:
+    """Store the payloads, send each value to ``topic`` and return what was sent."""
+    spark = payloads.sparkSession
+    path = new_run_dir(spark, "payloads")
+    payloads.write.parquet(path)
+    sent = spark.read.schema(payloads.schema).parquet(path)
+    (sink or _topics(spark)).publish(sent, topic, batch_id=0)
+    return sent
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid RSVP messages of the raw topic as typed records."""
     configure(spark)
@@ -50,9 +64,9 @@ def archive_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_report.schema_report(read_messages(spark, table_path(data_dir, "feed_messages")))
 
 
-def republish_rsvps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived RSVPs wrapped twice in JSON, ready for the raw topic."""
-    return decode.republish_rsvps(archive(spark, data_dir))
+def republish_rsvps(spark: SparkSession, data_dir: str, sink: sinks.TopicSink | None = None) -> DataFrame:
+    """Archived RSVPs wrapped twice in JSON and published to the raw topic."""
+    return _published(decode.republish_rsvps(archive(spark, data_dir)), "rsvps", sink)
 
 
 def archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +81,14 @@ def _event_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "event-yes")
     out = os.path.join(run, "panes")
     runner.run_to_end([SJ.event_yes_store(_feed(spark, data_dir), out, os.path.join(run, "_checkpoint"))])
-    return SJ.read_event_panes(spark, out)
+    return SJ.read_event_panes(spark, out, os.path.join(run, "_checkpoint"))
 
 
 def _count_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "message-count")
     out = os.path.join(run, "panes")
     runner.run_to_end([SJ.message_count_store(_feed(spark, data_dir), out, os.path.join(run, "_checkpoint"))])
-    return SJ.read_count_panes(spark, out)
+    return SJ.read_count_panes(spark, out, os.path.join(run, "_checkpoint"))
 
 
 def windowed_event_yes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +101,9 @@ def trending_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return MX.trending_events(MX.windowed_event_yes(_event_panes(spark, data_dir)))
 
 
-def trending_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trending-chart message of every window."""
-    return MX.trending_payload(MX.trending_events(MX.windowed_event_yes(_event_panes(spark, data_dir))))
+def trending_payload(spark: SparkSession, data_dir: str, sink: sinks.TopicSink | None = None) -> DataFrame:
+    """Trending-chart message of every window, published to its metric topic."""
+    return _published(MX.trending_payload(trending_events(spark, data_dir)), "recent_top", sink)
 
 
 def windowed_rsvp_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,16 +116,17 @@ def rsvp_count_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.zero_filled(_count_panes(spark, data_dir))
 
 
-def count_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count-chart message of every window."""
-    return MX.count_payload(W.slide(_count_panes(spark, data_dir), []))
+def count_payload(spark: SparkSession, data_dir: str, sink: sinks.TopicSink | None = None) -> DataFrame:
+    """Count-chart message of every window, published to its metric topic."""
+    return _published(MX.count_payload(windowed_rsvp_count(spark, data_dir)), "recent_count", sink)
 
 
-def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _totals(spark: SparkSession, data_dir: str, sink: sinks.TopicSink | None = None) -> DataFrame:
     run = new_run_dir(spark, "response-totals")
     out = os.path.join(run, "totals")
-    runner.run_to_end([SJ.response_totals_store(_feed(spark, data_dir), out, os.path.join(run, "_checkpoint"))])
-    return SJ.read_totals(spark, out)
+    checkpoint = os.path.join(run, "_checkpoint")
+    runner.run_to_end([SJ.response_totals_store(_feed(spark, data_dir), out, checkpoint, sink=sink)])
+    return SJ.read_totals(spark, out, checkpoint)
 
 
 def running_response_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +134,12 @@ def running_response_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals(spark, data_dir).select("yes", "no", "other")
 
 
-def response_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Response-chart message of the running totals (no row when nothing counted)."""
-    return MX.response_payload(_totals(spark, data_dir))
+def response_payload(spark: SparkSession, data_dir: str, sink: sinks.TopicSink | None = None) -> DataFrame:
+    """Response-chart message of the running totals (no row when nothing counted).
+
+    Every micro-batch publishes its update to the metric topic.
+    """
+    return MX.response_payload(_totals(spark, data_dir, sink or _topics(spark)))
 
 
 def batch_stream_union(spark: SparkSession, data_dir: str, cutoff_ms: int = LIVE_CUTOFF_MS) -> DataFrame:
@@ -132,7 +150,7 @@ def batch_stream_union(spark: SparkSession, data_dir: str, cutoff_ms: int = LIVE
     out = os.path.join(run, "daily")
     runner.run_to_end([SJ.daily_response_store(_feed(spark, data_dir), cutoff_ms, out,
                                                os.path.join(run, "_checkpoint"))])
-    live = SJ.read_daily(spark, out)
+    live = SJ.read_daily(spark, out, os.path.join(run, "_checkpoint"))
     return (batch.unionByName(live).groupBy("day")
             .agg(*[F.sum(c).cast("long").alias(c) for c in ["yes", "no", "other"]]))
 

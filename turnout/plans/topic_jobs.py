@@ -35,6 +35,6 @@ def topic_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's NMF topic of largest weight."""
+    """Each document's NMF topic of largest weight; null for documents without a kept term."""
     w, _, _, _ = _nmf(spark, data_dir)
-    return topics.assign_topics(w)
+    return _docs(spark, data_dir).select("id").join(topics.assign_topics(w), "id", "left")

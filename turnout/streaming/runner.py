@@ -48,6 +48,16 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(str(q.exception()))
 
 
+def store_of(spark: SparkSession, out: str, checkpoint: str) -> str:
+    """The part of the store ``out`` that belongs to the query of ``checkpoint``.
+
+    Spark keeps a query's id in its checkpoint.  So a restart goes on in the same
+    part, and a new checkpoint begins an empty one.
+    """
+    metadata = spark.read.schema("id string").json(os.path.join(checkpoint, "metadata")).first()
+    return os.path.join(out, f"query={metadata['id']}")
+
+
 def stream_deltas(stream_df: DataFrame, to_delta: Callable[[DataFrame], DataFrame], out: str,
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Aggregate every micro-batch on its own and store the partial result.
@@ -57,7 +67,7 @@ def stream_deltas(stream_df: DataFrame, to_delta: Callable[[DataFrame], DataFram
     arriving late are still counted.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(to_delta(batch), out, batch_id)
+        write_batch(to_delta(batch), store_of(batch.sparkSession, out, checkpoint), batch_id)
     return start(stream_df, handle, checkpoint, trigger)
 
 
