@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from turnout.operators import current
 from turnout.plans import archive_jobs, stream_jobs
@@ -55,3 +56,28 @@ def test_totals_continue_with_their_checkpoint_only(spark, sf001, tmp_path):
     assert replay(str(tmp_path / "one")) == first
     assert replay(str(tmp_path / "two")) == first
     assert len([d for d in os.listdir(out) if d.startswith("query=")]) == 2
+
+
+def test_live_windows_equal_the_batch_result(spark, sf001, tmp_path):
+    """Three files with a restart after the first; the last one holds late messages."""
+    log = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    first, last = log.agg(F.min("arrival"), F.max("arrival")).first()
+    at = F.lit(first + (last - first) / 2)
+    late = F.pmod("kafka_offset", F.lit(50)) == 0
+    source, path, root = str(tmp_path / "feed_messages.parquet"), str(tmp_path / "topics"), str(tmp_path / "live")
+    for part in ((F.col("arrival") < at) & ~late, (F.col("arrival") >= at) & ~late, late):
+        log.where(part).coalesce(1).write.mode("append").parquet(source)
+        jobs.live_metrics(jobs.replay_source(spark, str(tmp_path), "feed_messages", 1), TopicSink("parquet", path), root)
+    sent = spark.read.parquet(path)
+    for topic, job in (("recent_count", stream_jobs.count_payload), ("recent_top", stream_jobs.trending_payload)):
+        expected = job(spark, sf001).select("value")
+        values = sent.where(F.col("topic") == topic).select("value")
+        assert expected.count() <= values.count()
+        assert expected.join(values, "value", "left_anti").count() == 0
+
+
+def test_event_time_windows_reach_the_last_message(spark, sf001):
+    got = stream_jobs.trending_events_event_time(spark, sf001)
+    newest = (stream_jobs.decode_messages(spark, sf001).where("response = 'yes'")
+              .agg(F.timestamp_seconds(F.floor(F.max("mtime") / 1000))).first()[0])
+    assert got.agg(F.max("window_start")).first()[0] == newest

@@ -159,7 +159,7 @@ def live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three live metrics on a replay and return the published messages."""
     run = new_run_dir(spark, "live-metrics")
     sink = sinks.TopicSink("parquet", os.path.join(run, "topics"))
-    runner.run_to_end(SJ.live_metrics(_feed(spark, data_dir), sink, os.path.join(run, "_checkpoint")))
+    SJ.live_metrics(_feed(spark, data_dir), sink, run)
     return spark.read.parquet(os.path.join(run, "topics")).select("topic", "batch", "value")
 
 
@@ -167,12 +167,9 @@ def trending_events_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending events windowed by the RSVP's modification time with a watermark."""
     run = new_run_dir(spark, "trending-event-time")
     out = os.path.join(run, "trending")
-    runner.run_to_end([SJ.trending_by_event_time(_feed(spark, data_dir), out,
-                                                 os.path.join(run, "_checkpoint"))])
-    if not runner.exists(spark, out):
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, rank int, "
-                                         "event_id string, event_name string, yes bigint")
-    return spark.read.parquet(out).drop("batch")
+    checkpoint = os.path.join(run, "_checkpoint")
+    runner.run_to_end([SJ.trending_by_event_time(_feed(spark, data_dir), out, checkpoint)])
+    return MX.trending_events(MX.windowed_event_yes(SJ.read_event_time_panes(spark, out, checkpoint)))
 
 
 def snapshot_etl(spark: SparkSession, data_dir: str, root: str | None = None,
