@@ -217,6 +217,28 @@ def test_groups_equal_a_search_over_all_pairs(spark, monkeypatch):
     assert [got.get(i, i) for i in range(len(texts))] == label
 
 
+def test_documents_of_different_size_classes_link_across_partitions(spark):
+    for percent in (80, 85):
+        texts, size = [], 20
+        while size < 1500:
+            # The larger text of a pair is the smaller one and some more words.
+            stock = [f"p{size}x{i}" for i in range(size * 100 // percent + 3)]
+            texts += [" ".join(stock[:size + 3]), " ".join(stock)]
+            size = size * 5 // 4
+        rows = spark.sparkContext.parallelize(list(enumerate(texts)), len(texts))
+        got = set_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, percent).collect()
+        assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_sets_share_a_key_whatever_else_their_slices_hold():
+    tokens = np.arange(1, 3000, dtype=np.uint64)
+    for percent in (80, 85):
+        for size in range(1, 2300, 7):
+            pair = [tokens[:size], tokens[:size * 100 // percent]]
+            alone = [set_join.bucket_keys([one], percent)[0] for one in pair]
+            assert len(np.intersect1d(*alone)), (percent, size)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "Card 4539 1488 0343 6467, 10.1.2.3 and 300.1.2.3; a.b@mail.org on 2024-02-29, +1 (743) 555-3824."
     rows = pseudonyms.replace_personal_data(table(spark, [text, "x 4539 1488 0343 6467 x", None, "", "1234567890123456"]), "k")

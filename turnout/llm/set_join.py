@@ -43,12 +43,15 @@ _TOKEN_BLOCK = 1 << 14
 
 
 def _size_bounds(largest: int, min_percent: int) -> np.ndarray:
-    """Smallest size of each size class.  A class is a little wider than the sizes
-    that can link, so links stay in a class or lead to the next."""
-    bounds, ratio = [1], 102 / min_percent
-    while bounds[-1] <= largest:
-        bounds.append(max(bounds[-1] + 1, int(bounds[-1] * ratio)))
-    return np.array([*bounds, int(bounds[-1] * ratio) + 2, int(bounds[-1] * ratio ** 2) + 4])
+    """Smallest size of each size class, to three classes past that of ``largest``.
+    A class is a little wider than the sizes that can link, so links stay in a class or
+    lead to the next.  The bounds depend on ``min_percent`` alone: sets that are never
+    seen together must deal to the same buckets."""
+    bounds, past = [1], 0
+    while past < 3:
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 102 // min_percent))
+        past += bounds[-1] > largest
+    return np.array(bounds)
 
 
 def bucket_keys(sets: list[np.ndarray], min_percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,11 +72,11 @@ def bucket_keys(sets: list[np.ndarray], min_percent: int) -> tuple[np.ndarray, n
     chosen, of_class = [], []
     for later in range(3):
         reached = np.flatnonzero((sizes > 0) & ((later == 0) | (
-            sizes * 100 >= min_percent * bounds[np.minimum(classes + later, len(bounds) - 1)])))
+            sizes * 100 >= min_percent * bounds[classes + later])))
         chosen.append(reached)
         of_class.append(classes[reached] + later)
     chosen, of_class = np.concatenate(chosen), np.concatenate(of_class)
-    largest = bounds[np.minimum(of_class + 1, len(bounds) - 1)] - 1
+    largest = bounds[of_class + 1] - 1
     differ = 2 * largest * (100 - min_percent) // (100 + min_percent)
     n_buckets = np.where(differ > 0, differ + 4 + differ * 3 // 10, 1)
     first, total = np.cumsum(n_buckets) - n_buckets, int(n_buckets.sum())
