@@ -159,6 +159,17 @@ def test_edited_copies_of_items_are_found(spark):
     assert next(r for r in found if r.doc_id == 50)[3:] == (50, 90)
 
 
+def test_copies_with_most_phrases_broken_are_found(spark):
+    rng = random.Random(11)
+    items = [" ".join(f"i{n}w{k}" for k in range(40)) for n in range(2)]
+    broken = [" ".join(f"new{k}" if k % 5 == 2 else word for k, word in enumerate(item.split())) for item in items]
+    # One item has a single edited copy, the other 100 of them and one whole copy.
+    texts = [f"{words(rng, 30)} {text} {words(rng, 30)}" for text in (broken[0], items[1], *[broken[1]] * 100)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert {r.doc_id: (r.item_id, r.score) for r in found} == {0: (0, 0.7), 1: (1, 1.0)} | {i: (1, 0.7) for i in range(2, 102)}
+
+
 def repeated_lines(texts, min_words):
     """Every run of whole lines of enough words that an earlier place has."""
     lines = [(i, j, line) for i, text in enumerate(texts) if text for j, line in enumerate(text.split("\n")) if line.split()]

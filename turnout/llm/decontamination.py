@@ -1,8 +1,9 @@
 """Find test items that training documents contain, edited copies included.
 
-A document is worth a closer look if it shares a rare word n-gram with an item.
-Rare is measured over the whole corpus: every item keeps the half of its n-grams
-that fewest documents hold, so an item that leaked often still has seeds.
+A document is worth a closer look if it shares any word n-gram with an item, however
+frequent, because an edited copy may keep only a few.  Most such pairs share no more
+than a common phrase.  The item's words that occur near it bound the score from
+above, and only pairs that can still reach the lowest accepted score go on.
 Around the shared n-grams, a Smith-Waterman alignment of the words then finds
 the best matching passage; replaced, added and missing words lower its score
 but don't end it.
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.text_arrays import TextBuffer, small_slices, windows
+from turnout.llm.text_arrays import TextBuffer, mix, small_slices, windows
 
 SEED_WORDS = 3
 #: Share of the best possible score from which a passage counts as a copy.
@@ -67,17 +68,26 @@ def make_seeds(items: list[np.ndarray], size: int = SEED_WORDS) -> Seeds:
     return Seeds(rolled[order], item[order], (at - firsts[item])[order])
 
 
-def rarer_half(seeds: Seeds, counts: dict[int, int]) -> Seeds:
-    """Each item's seeds that are no more frequent than its median seed."""
-    n = np.array([counts.get(h, 0) for h in seeds.hashes.view(np.int64).tolist()])
-    order = np.lexsort((n, seeds.item))
-    size = np.bincount(seeds.item) if len(n) else np.zeros(0, np.int64)
-    first = np.cumsum(size) - size
-    median = n[order][first[size > 0] + (size[size > 0] - 1) // 2]
-    limit = np.zeros(len(size))
-    limit[size > 0] = median
-    keep = n <= limit[seeds.item]
-    return Seeds(seeds.hashes[keep], seeds.item[keep], seeds.place[keep])
+def shared_words(hashes: np.ndarray, firsts: np.ndarray, items: list[np.ndarray],
+                 docs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each pair of a document and an item, the share of the item's words that the
+    document has.  Hash clashes may raise a share, but nothing lowers it."""
+    if not len(docs):
+        return np.empty(0)
+    shift = np.uint64(64 - _FILTER_BITS)
+    owner = np.repeat(np.arange(len(firsts) - 1, dtype=np.uint64), np.diff(firsts))
+    held = np.zeros(1 << _FILTER_BITS, bool)
+    held[mix(hashes ^ mix(owner + np.uint64(1))) >> shift] = True
+    sizes = np.array([len(items[i]) for i in wanted])
+    asked = np.concatenate([items[i] for i in wanted]) ^ np.repeat(mix(docs.astype(np.uint64) + np.uint64(1)), sizes)
+    return np.add.reduceat(held[mix(asked) >> shift], np.cumsum(sizes) - sizes, dtype=np.int64) / sizes
+
+
+def highest_score(passage: np.ndarray, item: np.ndarray) -> int:
+    """A score that no local alignment exceeds: every item word that the passage has
+    matches, and every other one between them costs the least it can."""
+    total = np.cumsum(np.concatenate([[0], np.where(np.isin(item, passage), MATCH, max(MISMATCH, GAP))]))
+    return int((total - np.minimum.accumulate(total)).max())
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
@@ -93,15 +103,18 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def matches_in(words: np.ndarray, item: np.ndarray, offsets: np.ndarray) -> tuple[float, int, int]:
-    """Best score and span of one item in one document.  ``offsets`` says where the
-    item would begin for each shared seed; near ones are aligned together."""
+def matches_in(words: np.ndarray, item: np.ndarray, offsets: np.ndarray, min_score: float) -> tuple[float, int, int]:
+    """Best score from ``min_score`` on and its span, for one item in one document.
+    ``offsets`` says where the item would begin for each shared seed; near ones are
+    aligned together."""
     offsets = np.unique(offsets)
     margin = len(item) // 2 + 1
     best = (0.0, 0, 0)
     for group in np.split(offsets, np.flatnonzero(np.diff(offsets) > margin) + 1):
         begin = max(0, int(group[0]) - margin)
         passage = words[begin:int(group[-1]) + len(item) + margin]
+        if highest_score(passage, item) / (MATCH * len(item)) < max(min_score, best[0]):
+            continue
         score, end = align(passage, item)
         if score / (MATCH * len(item)) > best[0]:
             _, back = align(passage[:end][::-1], item[::-1])
@@ -137,21 +150,7 @@ def _leaks_of_block(docs: DataFrame, items: DataFrame, seed_words: int, min_scor
     ids = rows.column("item_id").to_pylist()
     hashes, firsts = word_hashes(pa.array(rows.column("text").to_pylist(), pa.string()))
     words_of = [hashes[a:b] for a, b in zip(firsts, firsts[1:])]
-    every = context.broadcast(make_seeds(words_of, seed_words))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = every.value
-        total = np.zeros(len(seeds.hashes), np.int64)
-        for slice_ in small_slices(batches):
-            rolled, _ = windows(*word_hashes(slice_.column("text")), seed_words)
-            total += np.bincount(seeds.find(rolled)[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"seed": seeds.hashes[seen].view(np.int64), "n": total[seen]})
-
-    counts = (docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-              .toArrow())
-    rare = rarer_half(every.value, dict(zip(counts.column("seed").to_pylist(), counts.column("n").to_pylist())))
-    shared = context.broadcast((rare, words_of, ids))
+    shared = context.broadcast((make_seeds(words_of, seed_words), words_of, ids))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds, words_of, ids = shared.value
@@ -162,12 +161,16 @@ def _leaks_of_block(docs: DataFrame, items: DataFrame, seed_words: int, min_scor
             position = at[position]
             owner = np.searchsorted(firsts, position, "right") - 1
             pair = owner * len(ids) + seeds.item[seed]
+            pairs, which = np.unique(pair, return_inverse=True)
+            likely = shared_words(hashes, firsts, words_of, pairs // len(ids), pairs % len(ids)) >= min_score
+            position, seed, owner, pair = (values[likely[which]] for values in (position, seed, owner, pair))
             order = np.argsort(pair, kind="stable")
             found = []
             for hits in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1) if len(order) else ():
                 doc, item = owner[hits[0]], seeds.item[seed[hits[0]]]
                 offsets = position[hits] - firsts[doc] - seeds.place[seed[hits]]
-                score, begin, end = matches_in(hashes[firsts[doc]:firsts[doc + 1]], words_of[item], offsets)
+                score, begin, end = matches_in(hashes[firsts[doc]:firsts[doc + 1]], words_of[item], offsets,
+                                               min_score)
                 if score >= min_score:
                     found.append((slice_.column("doc_id")[int(doc)].as_py(), ids[item], score, begin, end))
             if found:
