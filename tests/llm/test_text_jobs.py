@@ -170,6 +170,17 @@ def test_copies_with_most_phrases_broken_are_found(spark):
     assert {r.doc_id: (r.item_id, r.score) for r in found} == {0: (0, 0.7), 1: (1, 1.0)} | {i: (1, 0.7) for i in range(2, 102)}
 
 
+def test_copies_in_capitals_are_found_in_any_script(spark):
+    # Made-up word lists, not quotations.
+    items = ["été forêt élève à côté déjà très fâché où naïf hôtel même",
+             "большой дом стоит возле старой реки где живут тихие люди весной",
+             "μικρός δρόμος πίσω από παλιός κήπος όπου άνθρωπος μιλάει ήσυχα",
+             "straße größe ısı fuß kırmızı weiß çalışkan müde schön ağaç"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, [f"so {item.upper()}, then" for item in items]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in found) == [(i, i, 1.0) for i in range(4)]
+
+
 def repeated_lines(texts, min_words):
     """Every run of whole lines of enough words that an earlier place has."""
     lines = [(i, j, line) for i, text in enumerate(texts) if text for j, line in enumerate(text.split("\n")) if line.split()]

@@ -32,8 +32,10 @@ _FILTER_BITS = 22
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, without case and punctuation, and where each text begins."""
-    buffer = TextBuffer(texts, fold=True)
+    """Hashes of all words, without case and punctuation, and where each text begins.
+    Upper case comes first because some letters, such as the dotless i, only meet there."""
+    folded = [None if text is None else text.upper().casefold() for text in texts.to_pylist()]
+    buffer = TextBuffer(pa.array(folded, pa.large_string()), fold=True)
     starts, ends, firsts = buffer.words()
     return buffer.hash_spans(starts, ends), firsts
 
