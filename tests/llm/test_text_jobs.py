@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -261,6 +262,15 @@ def test_sets_share_a_key_whatever_else_their_slices_hold():
             assert len(np.intersect1d(*alone)), (percent, size)
 
 
+def test_copies_of_a_frequent_text_are_linked_in_groups(spark):
+    hashed = spark.range(1000).select(F.lit(0).alias("family"), F.lit(7).alias("hash"), F.col("id").alias("doc_id"))
+    firsts, copies = set_join._link_copies(hashed, 20)
+    links = {row.a: row.b for row in copies.collect()}
+    assert [row.doc_id for row in firsts.where("doc_id = known").collect()] == [0]
+    assert sorted(links) == list(range(1, 1000)) and all(links.get(b, 0) == 0 for b in links.values())
+    assert max(Counter(links.values()).values()) < 200
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "Card 4539 1488 0343 6467, 10.1.2.3 and 300.1.2.3; a.b@mail.org on 2024-02-29, +1 (743) 555-3824."
     rows = pseudonyms.replace_personal_data(table(spark, [text, "x 4539 1488 0343 6467 x", None, "", "1234567890123456"]), "k")

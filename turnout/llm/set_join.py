@@ -196,6 +196,21 @@ def _compare(rows: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
     return rows.repartition(tasks, "family", "part", "block").groupBy("family", "part", "block").applyInArrow(compare, "a long, b long")
 
 
+def _link_copies(hashed: DataFrame, shares: int) -> tuple[DataFrame, DataFrame]:
+    """``hashed`` (``family``, ``hash``, ``doc_id``) cut down to a few rows for each text, with
+    the text's smallest id as ``known``, and links ``a, b`` that lead every copy there.
+
+    The copies of a text are dealt to ``shares`` groups, whose first ones are then
+    linked, so no task has to hold all copies of a frequent text."""
+    share = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(shares))
+    first = F.min("doc_id").over(Window.partitionBy("family", "hash", share))
+    shared = stored(hashed.withColumn("known", first), "text-hashes")
+    first = F.min("doc_id").over(Window.partitionBy("family", "hash"))
+    firsts = stored(shared.where("doc_id = known").withColumn("known", first), "first-copies")
+    copies = shared.unionByName(firsts).where("doc_id != known")
+    return firsts, copies.select(F.col("doc_id").alias("a"), F.col("known").alias("b"))
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id`` and ``component_id`` of every document that links to another;
     ``component_id`` is the smallest id that links lead to.
@@ -209,13 +224,12 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     families = stored(_families(docs, shingle_words, min_percent), "families")
 
     # Equal texts are linked already; the one with the smallest id stands for all.
-    first = F.min("doc_id").over(Window.partitionBy("family", "hash"))
     hashed = docs.select("doc_id", F.xxhash64("text").alias("hash")).join(families, "doc_id").distinct()
-    hashed = stored(hashed.withColumn("known", first), "text-hashes")
-    copies = hashed.where("doc_id != known").select(F.col("doc_id").alias("a"), F.col("known").alias("b"))
+    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts, copies = _link_copies(hashed, shares)
 
     # Who is compared with whom is settled before any text moves.
-    members = hashed.where("doc_id = known").drop("known")
+    members = firsts.where("doc_id = known").drop("known")
     parts = members.groupBy("family").agg(F.ceil(F.count("*") / PART_DOCS).alias("parts"))
     members = stored(members.join(parts, "family").withColumns({
         "part": F.pmod(F.xxhash64("doc_id"), F.col("parts")), "known": F.col("doc_id")}), "family-members")
