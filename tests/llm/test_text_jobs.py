@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from turnout.llm import (byte_bpe, decontamination, language_id, line_dedup, packing, pseudonyms, quality_model,
                          quality_rules, set_join, url_filter)
 
@@ -61,6 +62,13 @@ def test_compression_bands_reject_repetition_and_noise(spark):
     assert [row.band_failed for row in rows] == [False, True, True]
 
 
+def test_good_documents_stay_whatever_their_id(spark):
+    good, bad = words(random.Random(13), 80), "too short"
+    docs = spark.createDataFrame([(None, good), (None, bad), (1, good + " a"), (1, bad), (2, None)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_good_documents(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, good), (1, good + " a")])
+
+
 def test_url_rules_and_terms(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     urls = {"https://a.EXAMPLE.com/en/1?x": ("a.example.com", "/en/1", "example.com/en/", "block"),
