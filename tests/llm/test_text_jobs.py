@@ -62,6 +62,18 @@ def test_compression_bands_reject_repetition_and_noise(spark):
     assert [row.band_failed for row in rows] == [False, True, True]
 
 
+def test_long_runs_of_noise_in_clean_text_are_rejected(spark):
+    rng = random.Random(12)
+    # Made-up prose and noise.
+    stock = ["".join(rng.choice("aeiou" if i % 2 else "lmnrst") for i in range(rng.randint(2, 9))) for _ in range(3000)]
+    prose = " ".join(rng.choices(stock, k=20000))
+    noise = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=20000))
+    texts = [prose[:40000], prose[:5000], prose[:4100], prose[:22000] + noise[:18000], prose[:80000] + noise[:13000],
+             prose[:4096] + noise[:3000]]
+    rows = quality_rules.judge_quality(table(spark, texts)).orderBy("doc_id").collect()
+    assert [row.band_failed for row in rows] == [False, False, False, True, True, True]
+
+
 def test_good_documents_stay_whatever_their_id(spark):
     good, bad = words(random.Random(13), 80), "too short"
     docs = spark.createDataFrame([(None, good), (None, bad), (1, good + " a"), (1, bad), (2, None)], "doc_id long, text string")

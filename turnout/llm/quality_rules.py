@@ -4,7 +4,8 @@ Text that repeats itself compresses far below the usual ratio; random strings,
 encoded data and keyboard noise compress far above it.  The usual ratio falls
 with length, so each length has limits of its own.  The whole document is
 compressed once and its chunks of a fixed size once more, because a long clean
-document can hide a long run of one of the two.
+document can hide a long run of one of the two.  A few neighbouring bad chunks are
+such a run, however long the rest is.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ CHUNK_BYTES = 4096
 #: Up to this many bytes: the lowest and the highest accepted compressed share.
 RATIO_BANDS = (
     (128, 0.50, 2.00), (512, 0.40, 0.95), (2048, 0.34, 0.80), (8192, 0.28, 0.72), (None, 0.22, 0.68))
-#: A document fails if more than this share of its full chunks lies outside the band.
-MAX_BAD_CHUNKS = 0.5
+#: A document fails if chunks outside their band hold more than this share of its bytes,
+MAX_BAD_CHUNKS = 0.2
+#: or if neighbouring ones hold more bytes than this many full chunks.
+MAX_BAD_RUN = 1.5
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
@@ -80,20 +83,27 @@ def count_repeated_lines(text: bytes) -> int:
 
 def compression_measures(text: bytes, packer: zstandard.ZstdCompressor, chunk_bytes: int = CHUNK_BYTES,
                          bands=RATIO_BANDS, max_bad_chunks: float = MAX_BAD_CHUNKS) -> tuple[float, int, int, bool]:
-    """Compressed share of the text, full chunks, chunks outside their band,
-    and whether the text fails.  Empty text has the share 1 and doesn't fail."""
+    """Compressed share of the text, chunks, chunks outside the band of their length,
+    and whether the text fails.  A text of one chunk is only judged as a whole.  Empty text has the share 1 and doesn't fail."""
     if not text:
         return 1.0, 0, 0, False
     ratio = len(packer.compress(text)) / len(text)
     low, high = _band(len(text), bands)
-    chunks = bad = 0
-    if len(text) >= 2 * chunk_bytes:
-        chunk_low, chunk_high = _band(chunk_bytes, bands)
+    chunks = bad = bad_bytes = run = longest = 0
+    if len(text) > chunk_bytes:
         view = memoryview(text)
-        for at in range(0, len(text) - chunk_bytes + 1, chunk_bytes):
+        for at in range(0, len(text), chunk_bytes):
+            chunk = view[at:at + chunk_bytes]
+            chunk_low, chunk_high = _band(len(chunk), bands)
+            outside = not chunk_low <= len(packer.compress(chunk)) / len(chunk) <= chunk_high
             chunks += 1
-            bad += not chunk_low <= len(packer.compress(view[at:at + chunk_bytes])) / chunk_bytes <= chunk_high
-    return ratio, chunks, bad, not low <= ratio <= high or bad > max_bad_chunks * chunks
+            bad += outside
+            bad_bytes += outside * len(chunk)
+            run = run + len(chunk) if outside else 0
+            longest = max(longest, run)
+    failed = (not low <= ratio <= high or bad_bytes > max_bad_chunks * len(text)
+              or longest > MAX_BAD_RUN * chunk_bytes)
+    return ratio, chunks, bad, failed
 
 
 def quality_measures(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, bands=RATIO_BANDS,
