@@ -11,14 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm import (byte_bpe, decontamination, language_id, line_dedup, packing, pseudonyms, quality_model,
-                         quality_rules, set_join, url_filter)
+from turnout.llm import (byte_bpe, decontamination, language_id, license_scan, line_dedup, packing, pseudonyms,
+                         quality_model, quality_rules, set_join, url_filter)
 from turnout.llm.storage import stored
 from turnout.session import configure
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
              "net/fr/": "block"}
 QUALITY_THRESHOLD = 0.3
+LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -102,3 +103,11 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     pseudonyms."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonyms.replace_personal_data(docs, spark.conf.get("turnout.pseudonym.key", "corpus"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    found = license_scan.scan_licenses(read(spark, data_dir, "documents"), LICENSE_PHRASES)
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), F.col("first_phrase").alias("first_word"),
+                        F.col("last_phrase").alias("last_word"), F.array_join("phrase_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
