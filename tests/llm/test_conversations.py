@@ -1,15 +1,17 @@
-"""Conversation repair against a plain search.  All turns are made up for the tests."""
+"""Conversation jobs against plain versions.  All turns are made up for the tests."""
 
 from __future__ import annotations
 
 import hashlib
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from turnout.llm import conversation_repair as repair
+from turnout.llm import list_sums, prefix_trie
 
 NEXT = {("", "s"): "s", ("", "u"): "u", ("s", "u"): "u", ("u", "a"): "a", ("a", "u"): "u"}
 
@@ -91,3 +93,56 @@ def test_blocks_give_the_same_path_as_one_stretch(monkeypatch):
     whole = repair.best_states(codes, repair.FIRST, repair.EMPTY)
     monkeypatch.setattr(repair, "BLOCK_TURNS", 7)
     assert (repair.best_states(codes, repair.FIRST, repair.EMPTY) == whole).all()
+
+
+def digest(ids):
+    return hashlib.sha256(",".join(map(str, sorted(ids))).encode()).hexdigest()
+
+
+def plain_trie(convs):
+    """Every beginning with its counts, from a dictionary of all of them."""
+    members, ends, children = defaultdict(list), defaultdict(list), defaultdict(int)
+    for conv, turns in convs.items():
+        ends[tuple(turns)].append(conv)
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv)
+    for node in members:
+        children[node[:-1]] += bool(node)
+    leaves, saved = defaultdict(int), defaultdict(int)
+    for node, ids in members.items():
+        words = (len(ids) - 1) * len(node[-1][1].split()) if node else 0
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += words
+    return sorted((min(ids), len(node), min(members[node[:-1]]) if node else None, len(ids), children[node], leaves[node],
+                   saved[node], digest(ends.get(node, []))) for node, ids in members.items())
+
+
+def test_trie_matches_a_dictionary_of_beginnings(spark, many_partitions):
+    rng = random.Random(7)
+    stock = [("user", "one"), ("user", "one two"), ("assistant", "a  b\nc"), ("assistant", "")]
+    convs = {conv: [rng.choice(stock) for _ in range(rng.randrange(6))] for conv in range(0, 400, 2)}
+    convs[31] = convs[33] = [rng.choice(stock) for _ in range(150)]  # a deep path
+    convs[35] = convs[31][:140] + [("user", "x " * 600_000)]
+    rows = [(conv, turn, *said) for conv, turns in convs.items() for turn, said in enumerate(turns)]
+    rng.shuffle(rows)
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("depth", F.lit("x"))
+    ids = spark.createDataFrame([(conv,) for conv in convs], "conv_id long")
+    assert sorted(map(tuple, prefix_trie.build_trie(turns, ids).collect()), key=lambda row: row[:2]) == plain_trie(convs)
+
+
+def test_trie_of_null_and_repeated_rows(spark):
+    rows = [(None, 1, None, None), (4, None, "user", "Hi"), (4, 2, "user", "Hi"), (4, 2, "user", "Hi")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = prefix_trie.build_trie(turns, turns.limit(0)).orderBy("n_leaves", "depth", "conv_id").collect()
+    assert [tuple(row[:5]) for row in got] == [(None, 1, 4, 1, 0), (4, 1, 4, 1, 1), (4, 2, 4, 1, 1), (4, 3, 4, 1, 0), (4, 0, None, 2, 2)]
+    assert not prefix_trie.build_trie(turns.limit(0), turns.limit(0)).collect()
+
+
+@pytest.mark.parametrize("task_arcs", [40, 10_000])
+def test_list_sums_match_a_running_sum(spark, many_partitions, task_arcs):
+    order = random.Random(8).sample(range(500), 500)
+    rows = [(arc, after, arc, 1) for arc, after in zip(order, [*order[1:], list_sums.END])]
+    arcs = spark.createDataFrame(rows, "arc long, next long, weight long, one long")
+    got = {row.arc: (row.weight, row.one) for row in list_sums.list_sums(arcs, ["weight", "one"], task_arcs).collect()}
+    assert got == {arc: (sum(order[i:]), 500 - i) for i, arc in enumerate(order)}
