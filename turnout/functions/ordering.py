@@ -1,4 +1,4 @@
-"""Dense 0-based positions in a global sort order, computed in parallel.
+"""Dense 0-based positions and running totals in a global sort order, computed in parallel.
 
 ``row_number()`` over an un-partitioned window would pull every row into a
 single task.  Instead the rows are range-partitioned by the sort (each task
@@ -32,3 +32,19 @@ def with_sorted_index(df: DataFrame, sort_cols: list[Column | str], name: str =
     return (ordered.join(F.broadcast(offsets), part == F.col("_p"))
             .withColumn(name, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
             .drop("_mid", "_p", "_off"))
+
+
+def with_running_total(df: DataFrame, sort_cols: list[Column | str], value: str, name: str) -> DataFrame:
+    """``df`` plus a column ``name``: the sum of ``value`` over this row and all rows before it.
+
+    Each partition of the sorted rows adds up its own; the totals of earlier partitions
+    are one row per partition.
+    """
+    ordered = (df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
+               .withColumn("_p", F.shiftright("_mid", 33)).checkpoint(eager=True))
+    before = Window.orderBy("_q").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ordered.groupBy(F.col("_p").alias("_q")).agg(F.sum(value).alias("_s"))
+               .select("_q", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off")))
+    own = F.sum(value).over(Window.partitionBy("_p").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0))
+    return (ordered.withColumn(name, own).join(F.broadcast(offsets), F.col("_p") == F.col("_q"))
+            .withColumn(name, F.col(name) + F.col("_off")).drop("_mid", "_p", "_q", "_off"))

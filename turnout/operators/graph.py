@@ -18,13 +18,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.session import new_run_dir
+from turnout.session import written
 
 
 def _written(rows: DataFrame) -> DataFrame:
-    spark, path = rows.sparkSession, new_run_dir(rows.sparkSession, "components")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return written(rows, "components")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators import classifier, clustering, similarity, tags
+from turnout.operators import classifier, clustering, linkage, similarity, tags
 from turnout.plans.archive_jobs import archive
 
 GRID_EPS = [0.5, 0.6, 0.7, 0.8]
@@ -148,3 +148,28 @@ def cluster_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = classifier.fit(lists, labels)
     records = tags.rsvp_features(archive(spark, data_dir)).select("event_name", "group_name", "urlkeys")
     return classifier.label_records(model, records)
+
+
+def linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge tree of all distinct lists by average linkage."""
+    lists = distinct_tag_lists(spark, data_dir)
+    return linkage.linkage_tree(lists, _pairs(lists))
+
+
+def linkage_tree_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge tree of all distinct lists by complete linkage."""
+    lists = distinct_tag_lists(spark, data_dir)
+    return linkage.linkage_tree(lists, _pairs(lists), complete=True)
+
+
+def agglomerative_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten clusters of the lists that have tags, by average linkage."""
+    lists = distinct_tag_lists(spark, data_dir)
+    tagged = tags.tag_sets(lists).where(F.size("tags") > 0)
+    return linkage.flat_clusters(tagged.select("id"), _pairs(lists))
+
+
+def dendrogram_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf order and branch of every list in the average-linkage tree."""
+    lists = distinct_tag_lists(spark, data_dir)
+    return linkage.branches(lists, _pairs(lists))

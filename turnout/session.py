@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clocks for all time bucketing, adaptive
 # execution (partition coalescing and skew-join splitting), and JSON/variant
@@ -86,3 +86,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of one job."""
     path = os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a fresh folder of the work folder and read back.  Loops use this to
+    cut the lineage: a checkpoint would also keep the filters' constraints, which pile up
+    until planning takes longer than the work."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
