@@ -14,8 +14,9 @@ import pytest
 
 from conftest import norm
 from turnout import schema
-from turnout.operators import decode, schema_report
+from turnout.operators import decode, schema_report, tables
 from turnout.plans import stream_jobs as S
+from turnout.sources import archive
 from turnout.streaming import metrics as MX
 from turnout.streaming import windows as W
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
@@ -48,7 +49,7 @@ def _conforms(v, dtype):
     if isinstance(dtype, ArrayType):
         return isinstance(v, list) and all(_conforms(e, dtype.elementType) for e in v)
     if isinstance(dtype, LongType):
-        return isinstance(v, int) and not isinstance(v, bool)
+        return isinstance(v, int) and not isinstance(v, bool) and -2 ** 63 <= v < 2 ** 63
     if isinstance(dtype, DoubleType):
         return isinstance(v, (int, float)) and not isinstance(v, bool)
     if isinstance(dtype, StringType):
@@ -334,3 +335,54 @@ def test_text_after_the_value_and_wrong_shapes_are_rejected(spark):
     msgs = spark.createDataFrame(rows, schema.MESSAGE)
     got = {r.kafka_offset: r.reason for r in decode.message_rejects(msgs).collect()}
     assert [got.get(i) for i in range(len(bodies))] == list(bodies.values())
+
+
+def _table_counts(lines):
+    """Rows of the seven tables and the rejects, from plain JSON objects."""
+    distinct, topics, rejects = defaultdict(set), 0, 0
+    for line in lines:
+        try:
+            record = json.loads(line)
+        except ValueError:
+            record = None
+        if not isinstance(record, dict) or not _conforms(record, schema.ARCHIVE):
+            rejects += 1
+            continue
+        event, member, venue, group = (record.get(name) or {} for name in ("event", "member", "venue", "group"))
+        services = member.get("other_services")
+        if services is not None:
+            services = tuple(None if services.get(f.name) is None else (services[f.name].get("identifier"),)
+                             for f in schema.OTHER_SERVICES.fields)
+        ids = [row.get(key) for row, key in ((event, "event_id"), (group, "group_id"), (member, "member_id"), (venue, "venue_id"))]
+        distinct["rsvps"].add((record.get("rsvp_id"), *ids, *map(record.get, ("guests", "mtime", "response", "visibility"))))
+        distinct["members"].add((*map(member.get, ("member_id", "member_name", "name", "photo")), services))
+        distinct["events"].add(tuple(map(event.get, ("event_id", "event_name", "event_url", "time"))))
+        distinct["venues"].add(tuple(map(venue.get, ("venue_id", "venue_name", "lat", "lon"))))
+        distinct["groups"].add(tuple(map(group.get, tables.GROUP_COLUMNS)))
+        listed = group.get("group_topics") or []
+        topics += len(listed)
+        distinct["groups_topics"] |= {(group.get("group_id"), (topic or {}).get("urlkey")) for topic in listed}
+    return {**{name: len(distinct[name]) for name in tables.TABLE_NAMES}, "topics": topics, "rejects": rejects}
+
+
+def test_landed_lines_give_the_tables(spark, sf001):
+    lines = [row.line for row in S.archive_landing(spark, sf001).select("line").collect()]
+    got = {row.table_name: row.row_count for row in S.landed_lines_etl(spark, sf001).collect()}
+    assert got == _table_counts(lines) and got["rejects"] > 0
+
+
+def test_lines_of_wrong_kinds_are_kept_with_a_reason(spark, tmp_path):
+    """Lines made up for the test."""
+    kinds = {"": "not_json", "{bad": "not_json", '{"id":1}{}': "not_json", "[{}]": "not_object", "null": "not_object", '"{}"': "not_object",
+             '{"id":1.0}': "bad_type", '{"id":1e3}': "bad_type", '{"id":9223372036854775808}': "bad_type",
+             '{"photo_album":{"event":{"id":"x"}}}': "bad_type", '{"photo_album":{"event":[]}}': "bad_type",
+             '{"group":{"group_topics":[null,3]}}': "bad_type", '{"member":{"other_services":{"flickr":"x"}}}': "bad_type",
+             "{}": None, ' {"ID":"x","other":[1]} ': None, '{"group":{"group_topics":[null,{"urlkey":"a"}]}}': None,
+             '{"id":9223372036854775807,"venue":{"lat":1,"lon":null}}': None}
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "a.txt").write_text("".join(line + "\n" for line in kinds))
+    got = {row.table_name: row.row_count for row in S.lines_etl(spark, str(tmp_path / "lines"), str(tmp_path / "out"), "run").collect()}
+    assert got == _table_counts(kinds) and got["rejects"] == sum(reason is not None for reason in kinds.values())
+    rejects = spark.read.parquet(str(tmp_path / "out" / "rejects" / "run")).collect()
+    assert {row.line: row.reason for row in rejects} == {line: reason for line, reason in kinds.items() if reason}
+    assert archive.read_archive(spark, str(tmp_path / "lines"), "json").count() == 4

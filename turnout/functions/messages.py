@@ -99,19 +99,30 @@ def _leaves_ok(col: Column, dtype: DataType) -> Column:
     return col.isNull() | (k == "VOID") | _leaf_kind_ok(k, dtype)
 
 
-def shapes_conform(node: Column, dtype: DataType, path: str = "$") -> Column:
-    """Whether objects and arrays sit exactly where ``dtype`` has structs and arrays.
-    Nulls and absent fields conform; an array's elements must all be objects if
-    ``dtype`` says so."""
-    found = kind(F.call_function("try_variant_get", node, F.lit(path), F.lit("variant")))
+def _is_null(node: Column) -> Column:
+    """True for an absent value and for JSON's null."""
+    return node.isNull() | F.call_function("is_variant_null", node)
+
+
+def shapes_conform(node: Column, shadow: Column, dtype: DataType, path: str = "$") -> Column:
+    """Whether objects and arrays sit where ``dtype`` has structs and arrays.
+
+    ``shadow`` is the result of ``leaf_variants``, in which a value of another shape has
+    become null.  So only nulls are looked up in the original; a null or absent value
+    conforms, and so does a null element.
+    """
     if isinstance(dtype, ArrayType):
-        nested = isinstance(dtype.elementType, StructType)
-        right = found.startswith("ARRAY<OBJECT") | (found == "ARRAY<VOID>") if nested else found.startswith("ARRAY")
-        return F.coalesce((found == "VOID") | right, F.lit(True))
-    out = F.coalesce((found == "VOID") | found.startswith("OBJECT"), F.lit(True))
+        if not isinstance(dtype.elementType, StructType):
+            return F.lit(True)
+        elements = F.call_function("try_variant_get", node, F.lit(path), F.lit("array<variant>"))
+        nulls = F.size(F.filter(shadow, lambda e: e.isNull()))
+        return F.coalesce((nulls == 0) | (nulls == F.size(F.filter(elements, _is_null))), F.lit(True))
+    out = F.lit(True)
     for f in dtype.fields:
         if isinstance(f.dataType, (StructType, ArrayType)):
-            out = out & shapes_conform(node, f.dataType, f"{path}.{f.name}")
+            inner, value = f"{path}.{f.name}", shadow.getField(f.name)
+            original = F.call_function("try_variant_get", node, F.lit(inner), F.lit("variant"))
+            out = out & F.when(value.isNull(), _is_null(original)).otherwise(shapes_conform(node, value, f.dataType, inner))
     return out
 
 

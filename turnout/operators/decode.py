@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from turnout import schema
 from turnout.functions import messages as M
@@ -31,15 +32,31 @@ def classify_rsvp_messages(msgs: DataFrame) -> DataFrame:
               .withColumn("_lit", F.coalesce(ws_quote & F.col("_v1").isNotNull(), F.lit(False)))
               .withColumn("_text", F.when(F.col("_lit"), F.call_function(
                   "variant_get", F.col("_v1"), F.lit("$"), F.lit("string"))).otherwise(F.col("value")))
-              .withColumn("_v", F.when(F.col("_lit"), M.parsed(F.col("_text"))).otherwise(F.col("_v1")))
-              .withColumn("_obj", F.col("_v").isNotNull() & F.col("_text").rlike("^[ \\t\\r\\n]*\\{"))
-              .withColumn("_leaves", F.when(F.col("_obj"), M.leaf_variants(F.col("_v"), schema.RSVP))))
+              .withColumn("_v", F.when(F.col("_lit"), M.parsed(F.col("_text"))).otherwise(F.col("_v1"))))
+    return _typed(staged, schema.RSVP)
+
+
+def _typed(parsed: DataFrame, record: StructType) -> DataFrame:
+    """Attach ``_reason`` and ``_rec`` to rows with a text ``_text`` and its VARIANT ``_v``."""
+    staged = (parsed.withColumn("_obj", F.col("_v").isNotNull() & F.col("_text").rlike("^[ \\t\\r\\n]*\\{"))
+              .withColumn("_leaves", F.when(F.col("_obj"), M.leaf_variants(F.col("_v"), record))))
     reason = (F.when(F.col("_v").isNull(), "not_json")
               .when(~F.col("_obj"), "not_object")
-              .when(~M.leaves_conform(F.col("_leaves"), schema.RSVP)
-                    | ~M.shapes_conform(F.col("_v"), schema.RSVP), "bad_type"))
+              .when(~M.leaves_conform(F.col("_leaves"), record)
+                    | ~M.shapes_conform(F.col("_v"), F.col("_leaves"), record), "bad_type"))
     return (staged.withColumn("_reason", reason)
-            .withColumn("_rec", F.when(F.col("_reason").isNull(), M.as_struct(F.col("_v"), schema.RSVP))))
+            .withColumn("_rec", F.when(F.col("_reason").isNull(), M.as_struct(F.col("_v"), record))))
+
+
+def typed_lines(lines: DataFrame, record: StructType = schema.ARCHIVE) -> DataFrame:
+    """Archive lines as records: ``line``, ``reason`` and ``record``.
+
+    A line is a record if it is one JSON object whose known fields are null or of the
+    declared kind at every depth; unknown fields are ignored.  Every other line has
+    a reason, as in ``classify_rsvp_messages``, and no record.
+    """
+    typed = _typed(lines.select("line", F.col("line").alias("_text"), M.parsed(F.col("line")).alias("_v")), record)
+    return typed.select("line", F.col("_reason").alias("reason"), F.col("_rec").alias("record"))
 
 
 def decode_messages(msgs: DataFrame, topic: str | None = "rsvps") -> DataFrame:

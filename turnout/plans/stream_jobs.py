@@ -10,15 +10,16 @@ and a processing-time trigger runs them live.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators import decode, schema_report, tables
 from turnout.plans.archive_jobs import archive
-from turnout.session import configure, new_run_dir
+from turnout.session import configure, new_run_dir, written
 from turnout.sources import sinks
-from turnout.sources.archive import read_messages, table_path
+from turnout.sources.archive import read_lines, read_messages, table_path
 from turnout.streaming import jobs as SJ
 from turnout.streaming import metrics as MX
 from turnout.streaming import runner
@@ -181,12 +182,35 @@ def snapshot_etl(spark: SparkSession, data_dir: str, root: str | None = None,
     stamp = stamp or sinks.run_stamp()
     sinks.write_tables(tables.normalise(raw), root, stamp)
     views = sinks.register_views(spark, root, tables.TABLE_NAMES, stamp, view_prefix)
-    counts = None
-    for name in tables.TABLE_NAMES:
-        one = views[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+    return _row_counts(views)
+
+
+def _row_counts(stored: dict[str, DataFrame]) -> DataFrame:
+    counts = [rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, rows in stored.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def landed_lines_etl(spark: SparkSession, data_dir: str, root: str | None = None, stamp: str | None = None) -> DataFrame:
+    """Land the feeds, read the text lines back and build the seven tables from them.
+
+    Lines that are no feed record go to the table ``rejects`` unchanged, each with its
+    reason.  All tables are written under one run stamp; the result has their row counts.
+    """
+    run = new_run_dir(spark, "landing")
+    runner.run_to_end([SJ.land_archive(_feed(spark, data_dir), run, os.path.join(run, "_checkpoint"))])
+    return lines_etl(spark, os.path.join(run, "lines"), root, stamp)
+
+
+def lines_etl(spark: SparkSession, path: str, root: str | None = None, stamp: str | None = None) -> DataFrame:
+    """Build and count the seven tables and the rejects of the landed text files at ``path``."""
+    # The lines are parsed once; all tables read the typed records from there.
+    typed = decode.typed_lines(read_lines(spark, path))
+    typed = written(typed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), "typed-lines")
+    built = tables.normalise(typed.where("reason is null").select("record.*"))
+    built["rejects"] = typed.where("reason is not null").select("line", "reason")
+    paths = sinks.write_tables(built, root or new_run_dir(spark, "snapshot"), stamp or sinks.run_stamp())
+    return _row_counts({name: spark.read.schema(built[name].schema).parquet(path) for name, path in paths.items()})
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, sql: str | None = None, view_prefix: str = "") -> DataFrame:

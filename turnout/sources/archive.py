@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout import schema
+from turnout.operators import decode
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,11 +25,17 @@ def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
     ``fmt`` is ``parquet`` for the normalised landing table or ``json`` for
     raw JSON lines (path globs such as ``2017/*/*/*/*`` select partitions).
+    Lines that are no valid record are left out; ``decode.typed_lines`` tells why.
     """
-    reader = spark.read.schema(schema.ARCHIVE)
     if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
-    return reader.format(fmt).load(path)
+        lines = decode.typed_lines(read_lines(spark, path))
+        return lines.select(F.explode(F.when(F.col("reason").isNull(), F.array("record"))).alias("r")).select("r.*")
+    return spark.read.schema(schema.ARCHIVE).format(fmt).load(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The column ``line`` of landed text files, empty lines included."""
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
