@@ -1,6 +1,7 @@
 """Stored current tables, published topics and stores tied to their checkpoint."""
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from turnout.operators import current
 from turnout.plans import archive_jobs, stream_jobs
 from turnout.sources.sinks import CurrentTable, TopicSink
-from turnout.streaming import jobs, runner
+from turnout.streaming import jobs, panes, runner
+from turnout.streaming import metrics as MX
 
 
 def rows(df):
@@ -76,6 +78,32 @@ def test_live_windows_equal_the_batch_result(spark, sf001, tmp_path):
         assert expected.join(values, "value", "left_anti").count() == 0
 
 
+def test_rankings_appear_while_the_stream_runs(spark, sf001, tmp_path, monkeypatch):
+    """Many small batches, the last of them late, with stretches that are summed on the way."""
+    monkeypatch.setattr(panes, "MOST_BATCHES", 2)
+    log = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    first, last = log.agg(F.min("arrival"), F.max("arrival")).first()
+    source, place = str(tmp_path / "feed_messages.parquet"), (str(tmp_path / "store"), str(tmp_path / "checkpoint"))
+    late = F.pmod("kafka_offset", F.lit(40)) == 0
+    begin = first
+    for part in range(6):
+        end = first + timedelta(minutes=3 * (part + 1)) if part < 5 else last
+        log.where((F.col("arrival") >= begin) & (F.col("arrival") < end) & ~late).coalesce(1).write.mode("append").parquet(source)
+        runner.run_to_end([jobs.TRENDING.start(jobs.replay_source(spark, str(tmp_path), "feed_messages", 1), *place)])
+        got = jobs.TRENDING.read(spark, *place)
+        newest = log.where((F.col("arrival") < end) & ~late).agg(F.max("arrival")).first()[0]
+        # Every window that has ended is there, and no other.
+        seconds = got.agg(F.max("window_end")).first()[0]
+        assert seconds is None or newest - timedelta(seconds=60) < seconds <= newest
+        begin = end
+    log.where(late | (F.col("arrival") == last)).coalesce(1).write.mode("append").parquet(source)
+    runner.run_to_end([jobs.TRENDING.start(jobs.replay_source(spark, str(tmp_path), "feed_messages", 1), *place)])
+    jobs.TRENDING.flush(spark, *place)
+    assert rows(jobs.TRENDING.read(spark, *place)) == rows(MX.trending_events(stream_jobs.windowed_event_yes(spark, sf001)))
+    store = panes.PaneStore(spark, runner.store_of(spark, *place), jobs.EVENT_PANES)
+    assert runner.names(spark, f"{store.path}/sums")
+
+
 def test_event_time_windows_reach_the_last_message(spark, sf001):
     got = stream_jobs.trending_events_event_time(spark, sf001)
     newest = (stream_jobs.decode_messages(spark, sf001).where("response = 'yes'")

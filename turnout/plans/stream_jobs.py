@@ -98,8 +98,13 @@ def windowed_event_yes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 5 events by yes answers in every sliding window."""
-    return MX.trending_events(MX.windowed_event_yes(_event_panes(spark, data_dir)))
+    """Top 5 events by yes answers in every sliding window, each emitted once the stream has
+    passed the window's end."""
+    run = new_run_dir(spark, "trending")
+    place = os.path.join(run, "store"), os.path.join(run, "_checkpoint")
+    runner.run_to_end([SJ.TRENDING.start(_feed(spark, data_dir), *place)])
+    SJ.TRENDING.flush(spark, *place)
+    return SJ.TRENDING.read(spark, *place)
 
 
 def trending_payload(spark: SparkSession, data_dir: str, sink: sinks.TopicSink | None = None) -> DataFrame:

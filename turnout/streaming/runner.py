@@ -73,7 +73,7 @@ def stream_deltas(stream_df: DataFrame, to_delta: Callable[[DataFrame], DataFram
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows stored at ``path`` (without the batch column), or none if nothing was written."""
-    if not os.path.exists(path) and not exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
@@ -84,3 +84,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in files.listStatus(folder) if entry.isDirectory()) if files.exists(folder) else []
