@@ -74,3 +74,26 @@ def test_nmf_recovers_planted_topics(spark):
     labels = {r.id: r.topic for r in topics.assign_topics(w).collect()}
     assert len({labels[d] for d in range(0, 40, 2)}) == 1 and len({labels[d] for d in range(1, 40, 2)}) == 1
     assert all(min(r.w) >= 0 for r in w.collect())
+
+
+def test_every_document_gets_its_heaviest_topic(spark, sf001):
+    got = {row.id: row for row in TJ.topic_assignment(spark, sf001).collect()}
+    kept = {row.id for row in TJ.tfidf_terms(spark, sf001).select("id").distinct().collect()}
+    assert len(got) == len(_texts(sf001)) and {i for i, row in got.items() if row.topic is not None} == kept
+    words = TJ.topic_top_words(spark, sf001).collect()
+    assert sorted({row.topic for row in words}) == list(range(10)) and all(row.weight >= 0 for row in words)
+    assert all(a.weight >= b.weight for a in words for b in words if a.topic == b.topic and a.rank < b.rank)
+
+
+def test_factors_are_the_same_in_any_blocks(spark):
+    rng = np.random.default_rng(4)
+    rows = [(doc, f"t{term}", float(rng.random())) for doc in range(30) for term in rng.choice(12, 4, replace=False)]
+    weights = spark.createDataFrame(rows, "id long, term string, weight double")
+    one, many = (topics.nmf(weights, k=3, max_iter=8, tol=0.0, block_docs=size) for size in (100, 4))
+    assert np.allclose(one[1], many[1], atol=1e-6) and np.allclose(one[3], many[3])
+    # The reported objective is that of the two factors.
+    x, w = np.zeros((30, len(one[2]))), np.array([row.w for row in one[0].orderBy("id").collect()])
+    for doc, term, weight in rows:
+        x[doc, one[2].index(term)] = weight
+    loss = ((x - w @ one[1]) ** 2).sum() / 2 + 0.05 * (w.sum() + one[1].sum()) + 0.025 * ((w ** 2).sum() + (one[1] ** 2).sum())
+    assert loss <= one[3][-1] + 1e-9 and loss >= 0.9 * one[3][-1]

@@ -1,25 +1,27 @@
 """Text topics of the combined event, group and tag text: TF-IDF weights,
 non-negative matrix factorisation, top words and topic assignment.
 
-TF-IDF is plain DataFrame work (tokenise, count, join the capped
-vocabulary).  The factorisation X ~ W H keeps the document factors W
-distributed with the documents and holds only the small topic matrix H
-(k x vocabulary, at most 10 x 1000 by default) on the driver: every
-iteration updates each document's row of W in place (``mapInPandas`` over
-row blocks) and sums the k x V and k x k statistics H needs with a grouped
-aggregate.
+TF-IDF is plain DataFrame work (tokenise, count, join the capped vocabulary).
+
+The factorisation X ~ W H never stores the document factors W while it runs.  For a given
+H, the best row of W depends on its own document alone.  So X is cut into sparse blocks and
+written once; every pass reads them, solves for W block by block and returns only the two
+small products that H needs.  H itself (at most 10 x 1000 by default) is solved on the
+driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from turnout.functions.ordering import with_sorted_index
+from turnout.session import written
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 MAX_FEATURES = 1000
@@ -27,6 +29,7 @@ MIN_DF = 2
 MAX_DF = 0.95
 TOPICS = 10
 TOP_WORDS = 10
+BLOCK_DOCS = 4096
 
 
 def english_stop_words() -> list[str]:
@@ -71,74 +74,98 @@ def tfidf(docs: DataFrame, stop_words: list[str] | None = None, min_df: int = MI
             .where(F.col("weight") > 0))
 
 
-def _init_w(ids: DataFrame, k: int, scale: float, seed: int) -> DataFrame:
-    rand = [F.abs(F.xxhash64(F.col("id"), F.lit(t), F.lit(seed)) % 1_000_003) / 1_000_003.0 * scale
-            for t in range(k)]
-    return ids.select("id", F.array(*rand).alias("w"))
+def _blocks(weights: DataFrame, index: DataFrame, block_docs: int) -> DataFrame:
+    """The TF-IDF table in blocks of documents: ``block``, the ids, where each document's
+    entries end, and the columns and weights of all entries."""
+    # The term index has at most max_features rows.
+    docs = (weights.join(F.broadcast(index), "term").groupBy("id")
+            .agg(F.array_sort(F.collect_list(F.struct("j", "weight"))).alias("x")))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for docs in batches:
+            for at in range(0, len(docs), block_docs):
+                rows = docs.iloc[at:at + block_docs]
+                entries = [entry for x in rows["x"] for entry in x]
+                yield pd.DataFrame({"ids": [rows["id"].tolist()], "ends": [np.cumsum(rows["x"].str.len()).tolist()],
+                                    "columns": [[e["j"] for e in entries]], "weights": [[e["weight"] for e in entries]]})
+
+    return written(docs.mapInPandas(pack, "ids array<long>, ends array<long>, columns array<int>, weights array<double>"),
+                   "tfidf-blocks")
+
+
+def best_factor(targets: np.ndarray, gram: np.ndarray, l1: float, l2: float, start: np.ndarray | None = None,
+                sweeps: int = 500, tol: float = 1e-10) -> np.ndarray:
+    """The non-negative F that minimises ``1/2 ||X - F G||^2 + l1 |F|_1 + l2/2 ||F||^2``, where
+    ``targets`` is ``X G'`` and ``gram`` is ``G G'``.  One column after the other is solved
+    for all rows at once until nothing moves."""
+    factor = np.zeros_like(targets) if start is None else start.copy()
+    scale = max(float(np.abs(targets).max(initial=0.0)), 1e-300)
+    for _ in range(sweeps):
+        moved = 0.0
+        for t in range(gram.shape[0]):
+            curve = gram[t, t] + l2
+            if curve > 0:
+                new = np.maximum(0.0, factor[:, t] + (targets[:, t] - factor @ gram[:, t] - l1 - l2 * factor[:, t]) / curve)
+                moved = max(moved, float(np.abs(new - factor[:, t]).max(initial=0.0)) * curve)
+                factor[:, t] = new
+        if moved <= tol * scale:
+            break
+    return factor
+
+
+def _solved(block: pd.Series, h: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's document factors, its products with H and the document of each entry."""
+    ends, columns = np.asarray(block["ends"]), np.asarray(block["columns"])
+    starts = np.concatenate([[0], ends[:-1]])
+    targets = np.add.reduceat(np.asarray(block["weights"])[:, None] * h.T[columns], starts, axis=0)
+    return best_factor(targets, h @ h.T, l1, l2), targets, np.repeat(np.arange(len(ends)), ends - starts)
 
 
 def nmf(weights: DataFrame, k: int = TOPICS, alpha: float = 0.1, l1_ratio: float = 0.5,
-        max_iter: int = 60, tol: float = 1e-4, seed: int = 1):
+        max_iter: int = 60, tol: float = 1e-4, seed: int = 1, block_docs: int = BLOCK_DOCS):
     """Factor the TF-IDF table into W (documents x k) and H (k x terms).
 
-    Minimises ``1/2 ||X - WH||^2 + a*r*(|W|_1 + |H|_1) + a*(1-r)/2 (||W||^2 + ||H||^2)``
-    with multiplicative updates (Lee and Seung, 2001; Cichocki and Phan, 2009),
-    which keep both factors non-negative.  Returns ``(W, H, terms, objective
-    per iteration)`` where W is a DataFrame ``(id, w)``, H a NumPy array and
-    terms the column order of H.
+    Minimises ``1/2 ||X - WH||^2 + a*r*(|W|_1 + |H|_1) + a*(1-r)/2 (||W||^2 + ||H||^2)`` by
+    solving for W and H in turn.  Returns ``(W, H, terms, objective per pass)`` where W is
+    a DataFrame ``(id, w)``, H a NumPy array and terms the column order of H.
     """
     spark = weights.sparkSession
     l1, l2 = alpha * l1_ratio, alpha * (1.0 - l1_ratio)
     terms = [r["term"] for r in weights.select("term").distinct().orderBy("term").collect()]
     index = spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, j int")
     v = len(terms)
-    # The term index has at most max_features rows.
-    rows = (weights.join(F.broadcast(index), "term")
-            .groupBy("id").agg(F.collect_list(F.struct("j", "weight")).alias("x")))
-    mean = weights.agg(F.sum("weight")).first()[0] / max(1, rows.count() * max(v, 1))
-    scale = float(np.sqrt(max(mean, 1e-12) / k))
-    rng = np.random.default_rng(seed)
-    h = rng.random((k, v)) * scale
-    state = rows.join(_init_w(rows.select("id"), k, scale, seed), "id").checkpoint(eager=True)
+    blocks = _blocks(weights, index, block_docs)
+    h = np.random.default_rng(seed).random((k, v)) / max(1, v) ** 0.5
     history = []
-    for _ in range(max_iter):
-        hh = h @ h.T
-        h_b = spark.sparkContext.broadcast((h, hh))
-
-        def update(batches, h_b=h_b):
-            hm, hhm = h_b.value
-            for pdf in batches:
-                out_w, wtx, wtw, resid = [], np.zeros((k, v)), np.zeros((k, k)), 0.0
-                for x, w in zip(pdf["x"], pdf["w"]):
-                    w = np.asarray(w, dtype=float)
-                    j = np.array([e["j"] for e in x], dtype=int)
-                    val = np.array([e["weight"] for e in x], dtype=float)
-                    xh = hm[:, j] @ val
-                    w = w * xh / np.maximum(w @ hhm + l1 + l2 * w, 1e-12)
-                    out_w.append(w.tolist())
-                    wtx[:, j] += np.outer(w, val)
-                    wtw += np.outer(w, w)
-                    resid += float(val @ val) - 2.0 * float(w @ xh) + float(w @ hhm @ w)
-                stats = np.concatenate([wtx.ravel(), wtw.ravel(), [resid]])
-                yield pd.DataFrame({"id": pdf["id"], "x": pdf["x"], "w": out_w, "stats": [None] * len(pdf)})
-                yield pd.DataFrame({"id": [None], "x": [None], "w": [None], "stats": [stats.tolist()]})
-
-        out_schema = StructType([StructField(f.name, f.dataType, True) for f in state.schema.fields]
-                                + [StructField("stats", ArrayType(DoubleType()), True)])
-        out = state.mapInPandas(update, out_schema).checkpoint(eager=True)
-        sums = (out.where(F.col("stats").isNotNull()).select(F.posexplode("stats").alias("p", "s"))
-                .groupBy("p").agg(F.sum("s").alias("s")).collect())
-        vec = np.zeros(k * v + k * k + 1)
-        for r in sums:
-            vec[r["p"]] = r["s"]
-        wtx, wtw, resid = vec[:k * v].reshape(k, v), vec[k * v:k * v + k * k].reshape(k, k), vec[-1]
-        h_b.unpersist()
-        h = h * wtx / np.maximum(wtw @ h + l1 + l2 * h, 1e-12)
-        state = out.where(F.col("id").isNotNull()).drop("stats")
-        history.append(0.5 * resid)
-        if len(history) > 1 and abs(history[-2] - history[-1]) <= tol * max(history[0], 1e-12):
+
+    def statistics(batches: Iterator[pd.DataFrame], h: np.ndarray) -> Iterator[pd.DataFrame]:
+        wtx, wtw, loss = np.zeros((k, v)), np.zeros((k, k)), 0.0
+        for batch in batches:
+            for _, block in batch.iterrows():
+                w, targets, doc = _solved(block, h, l1, l2)
+                entries = np.asarray(block["weights"])
+                for t in range(k):
+                    wtx[t] += np.bincount(np.asarray(block["columns"]), entries * w[doc, t], v)
+                own = w.T @ w
+                wtw += own
+                loss += 0.5 * (entries @ entries - 2 * (w * targets).sum() + (own * (h @ h.T)).sum()) + l1 * w.sum() + l2 / 2 * (w * w).sum()
+        yield pd.DataFrame({"place": np.arange(k * v + k * k + 1), "value": np.concatenate([wtx.ravel(), wtw.ravel(), [loss]])})
+
+    for _ in range(max_iter if v else 0):
+        sums = (blocks.mapInPandas(lambda batches, h=h: statistics(batches, h), "place long, value double")
+                .groupBy("place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")["value"].to_numpy())
+        wtx, wtw, loss = sums[:k * v].reshape(k, v), sums[k * v:-1].reshape(k, k), sums[-1]
+        history.append(loss + l1 * h.sum() + l2 / 2 * (h * h).sum())
+        if len(history) > 1 and history[-2] - history[-1] <= tol * max(history[0], 1e-12):
             break
-    return state.select("id", "w"), h, terms, history
+        h = best_factor(wtx.T, wtw, l1, l2, h.T).T
+
+    def factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, block in batch.iterrows():
+                yield pd.DataFrame({"id": block["ids"], "w": _solved(block, h, l1, l2)[0].tolist()})
+
+    return blocks.mapInPandas(factors, "id long, w array<double>"), h, terms, history
 
 
 def topic_terms(h: np.ndarray, terms: list[str]) -> pd.DataFrame:
