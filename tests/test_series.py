@@ -93,7 +93,7 @@ def test_throttle_small_chunks_and_example(spark):
     secs = [0, 2, 3, 4, 7, 8, 9, 12.5, 13, 16.6]
     rows = [("recent_top", 0, i, t0 + dt.timedelta(seconds=s), '{"a": 1}') for i, s in enumerate(secs)]
     msgs = spark.createDataFrame(rows, schema.MESSAGE)
-    for chunk in (3600, 5, 2):
+    for chunk in (1000, 4, 1):
         got = sorted(r.kafka_offset for r in series.throttle_updates(msgs, {"recent_top": 3.0}, chunk).collect())
         assert got == [3, 5, 7, 9], chunk
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -11,7 +12,7 @@ from itertools import combinations
 import pandas as pd
 import pytest
 
-from turnout.operators import clustering, similarity, tags
+from turnout.operators import classifier, clustering, similarity, tags
 from turnout.plans import tag_jobs as T
 
 
@@ -196,15 +197,60 @@ def test_dbscan_small_cases(spark):
     assert got == {0: (0, True), 1: (0, True), 2: (-1, False), 3: (-1, False)}
 
 
-def test_classifier_holdout_accuracy(spark):
-    # Made-up tag lists of two kinds with disjoint tags; the labels are the kinds.
-    from turnout.operators import classifier
-    rows = [(i, [f"a{i % 5}", f"a{(i + 1) % 5}", "x"] if i % 2 else [f"b{i % 5}", f"b{(i + 2) % 5}"])
-            for i in range(200)]
+def test_classifier_learns_many_clusters(spark):
+    # Made-up tag lists: 400 clusters with two tags of their own and one that all share.
+    rows = [(i, [f"a{i % 400}", f"b{i % 400}", "all"][i // 400 % 2:]) for i in range(4000)]
     lists = spark.createDataFrame(rows, "id long, urlkeys array<string>")
-    labels = spark.createDataFrame([(i, 7 if i % 2 else 3) for i in range(200)], "id long, cluster long")
-    assert classifier.holdout_accuracy(lists, labels) >= 0.95
-    model = classifier.fit(lists, labels)
-    unseen = spark.createDataFrame([(["a1", "a2"],), (["b4"],)], "urlkeys array<string>")
-    got = [r.cluster for r in classifier.label_records(model, unseen).collect()]
-    assert got == [7, 3]
+    labels = spark.createDataFrame([(i, i % 400 if i % 400 else -1) for i in range(4000)], "id long, cluster long")
+    assert classifier.held_out_accuracy(lists, labels) >= 0.99
+    model = classifier.fit(lists, labels, clusters_per_tag=50)
+    assert model.tags.where("tag = 'all'").count() == 50
+    unseen = spark.createDataFrame([(1, ["b7", None, "new"]), (2, ["a0"]), (3, None), (4, [])], "n int, urlkeys array<string>")
+    got = {row.n: row.cluster for row in classifier.label_records(model, unseen).collect()}
+    assert got[1] == 7 and got[2] == -1 and got[3] == got[4] is not None
+
+
+def test_classifier_matches_a_plain_naive_bayes(spark):
+    rng = random.Random(3)
+    lists = [(i, rng.sample("abcdefgh", rng.randint(0, 4)), rng.choice([-1, 2, 5])) for i in range(60)]
+    table = spark.createDataFrame(lists, "id long, urlkeys array<string>, cluster long")
+    got = {row.id: row.cluster for row in classifier.label_lists(classifier.fit(table, table), table).collect()}
+    vocabulary = {tag for _, tags, _ in lists for tag in tags}
+    for i, tags, _ in lists:
+        scores = {}
+        for cluster in (-1, 2, 5):
+            own = [other for _, other, label in lists if label == cluster]
+            n = sum(map(len, own))
+            scores[cluster] = math.log(len(own) / 60) + sum(
+                math.log((sum(tag in other for other in own) + 0.1) / (n + 0.1 * len(vocabulary))) for tag in tags)
+        assert math.isclose(scores[got[i]], max(scores.values()), rel_tol=1e-12)
+
+
+def test_planted_clusters_are_found(spark):
+    """Three made-up groups of lists with a core of shared tags, and lists on their own."""
+    rng = random.Random(9)
+    sets = {}
+    for i in range(60):
+        group = i % 4
+        own = rng.sample([f"g{group}-{t}" for t in range(8)], 6) if group < 3 else [f"single-{i}-{t}" for t in range(4)]
+        sets[i] = frozenset(own + (["popular"] if i % 2 else []))
+    lists = spark.createDataFrame([(i, sorted(tags_)) for i, tags_ in sets.items()], "id long, urlkeys array<string>")
+    apart = {(i, j): 1 - Fraction(len(sets[i] & sets[j]), len(sets[i] | sets[j])) for i in sets for j in sets}
+    near = {i: [j for j in sets if apart[i, j] <= Fraction(7, 10)] for i in sets}
+    labels = clustering.dbscan(lists, similarity.close_pairs(lists, 7)).checkpoint()
+    got = {row.id: row.cluster for row in labels.collect()}
+    assert got == {i: i % 4 if i % 4 < 3 else -1 for i in sets} and all(len(near[i]) >= 6 for i in sets if i % 4 < 3)
+
+    scores = []
+    for i in sets:
+        means = {label: [apart[i, j] for j in sets if got[j] == label and j != i] for label in set(got.values())}
+        own = sum(means[got[i]]) / len(means[got[i]])
+        other = min(sum(values) / len(values) for label, values in means.items() if label != got[i])
+        scores.append((other - own) / max(own, other))
+    score = clustering.silhouette(labels, similarity.overlap_pairs(tags.tag_sets(lists))).first()[0]
+    assert math.isclose(score, float(sum(scores) / len(scores)), rel_tol=1e-9)
+    assert [tuple(row) for row in clustering.cluster_sizes(labels).collect()] == [(-1, 15), (0, 15), (1, 15), (2, 15)]
+    assert {row.id for row in clustering.cluster_members(lists, labels).collect()} == {i for i in sets if i % 4 == 0}
+    words = clustering.cluster_keywords(lists, labels).where("cluster = 1").orderBy("rank").collect()
+    assert (words[0].urlkey, words[0].n) == ("popular", 15)
+    assert words[1].n == max(sum(f"g1-{t}" in sets[i] for i in sets) for t in range(8))

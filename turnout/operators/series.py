@@ -5,23 +5,25 @@ points.
 Every series is ordered by ``(arrival, kafka_partition, kafka_offset)``.
 Nothing here gathers a whole series into one task: top-k filters are applied
 per partition before the shuffle, the rolling mean uses global positions
-from a range-partitioned sort, and the throttle runs per time chunk with a
-small carry passed between chunks.
+from a range-partitioned sort, and the throttle follows links inside chunks of
+rows and then between them.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions import messages as M
-from turnout.functions.ordering import with_sorted_index
+from turnout.functions.ordering import with_running_total, with_sorted_index
+from turnout.session import written
 
 ORDER = ["arrival", "kafka_partition", "kafka_offset"]
 LABEL_FORMAT = "MMM-dd HH:mm:ss"
 THROTTLE_GAPS = {"recent_count": 0.3, "recent_top": 3.0, "response_count": 3.0}
-CHUNK_SECONDS = 3600
+CHUNK_ROWS = 1 << 16
 
 
 def body(value: Column | None = None) -> Column:
@@ -115,85 +117,79 @@ def response_breakdown(msgs: DataFrame) -> DataFrame:
 
 # --- throttle -----------------------------------------------------------------
 
-def throttle_updates(msgs: DataFrame, gaps: dict[str, float] | None = None,
-                     chunk_s: int = CHUNK_SECONDS) -> DataFrame:
+def throttle_updates(msgs: DataFrame, gaps: dict[str, float] | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Rows emitted when more than the series' gap has passed since the last emission.
 
-    The emission rule is sequential, but it only depends on the last emission
-    time.  Rows are grouped into ``chunk_s`` chunks per series.  Pass one, per
-    chunk, lists the rows that could be the chunk's first emission (those within
-    one gap of the chunk's start, plus the next one) and, for each, where the
-    emissions leave off.  The driver walks these few rows per chunk in time
-    order to pick each chunk's real first emission, and pass two re-runs every
-    chunk from it.
+    Whatever was emitted before, an emission at one row leads to the first row more than a gap
+    later.  So every row links to one later row, and the emitted rows are those that the
+    series' first row leads to.  Chunks of rows follow their own links and keep only where
+    each row leaves the chunk; the way through the chunks is then found by doubling steps.
     """
-    gaps = gaps or THROTTLE_GAPS
-    spark = msgs.sparkSession
-
-    # Defined here so that the task closures carry it by value.
-    def _greedy(t: list[int], start: int, last: int, gap: int) -> list[int]:
-        """Indexes emitted from ``start`` on, given the last emission time."""
-        out = []
-        for i in range(start, len(t)):
-            if t[i] - last > gap:
-                out.append(i)
-                last = t[i]
-        return out
-
-    gap_rows = spark.createDataFrame([(s, int(round(g * 1_000_000))) for s, g in gaps.items()],
-                                     "series string, gap_us long")
+    gaps = {topic: round(gap * 1_000_000) for topic, gap in (gaps or THROTTLE_GAPS).items()}
+    gap = F.create_map(*(F.lit(part) for pair in gaps.items() for part in pair))
     rows = (msgs.where(F.col("topic").isin(list(gaps))).withColumn("_v", body())
             .where(~is_empty_object(F.col("_v")))
             .select(F.col("topic").alias("series"), "kafka_partition", "kafka_offset", "arrival",
-                    F.unix_micros("arrival").alias("t"))
-            .join(F.broadcast(gap_rows), "series"))
-    starts = rows.groupBy("series").agg(F.min("t").alias("t0"))
-    chunked = (rows.join(starts, "series")
-               .withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_s * 1_000_000)).cast("long")))
-
-    def candidates(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "kafka_partition", "kafka_offset"])
-        t = pdf["t"].tolist()
-        gap, t0 = int(pdf["gap_us"].iloc[0]), int(pdf["t0"].iloc[0])
-        chunk = int(pdf["chunk"].iloc[0])
-        base = max(chunk * chunk_s * 1_000_000, t0)
-        out = []
-        for i, ti in enumerate(t):
-            emitted = _greedy(t, i, ti - gap - 1, gap)
-            out.append((pdf["series"].iloc[0], chunk, i, ti, t[emitted[-1]]))
-            if ti > base + gap:
-                break
-        return pd.DataFrame(out, columns=["series", "chunk", "i", "t", "exit_t"])
-
-    summary = (chunked.groupBy("series", "chunk")
-               .applyInPandas(candidates, "series string, chunk long, i long, t long, exit_t long")
-               .collect())
-    # Walk chunks in order per series: a small table of candidates, not the data.
-    by_chunk: dict = {}
-    for r in summary:
-        by_chunk.setdefault((r.series, r.chunk), []).append((r.i, r.t, r.exit_t))
-    t0s = {r.series: r.t0 for r in starts.collect()}
-    chosen = []
-    for series in sorted({k[0] for k in by_chunk}):
-        last = t0s[series]
-        gap = int(round(gaps[series] * 1_000_000))
-        for key in sorted(k for k in by_chunk if k[0] == series):
-            for i, t, exit_t in sorted(by_chunk[key]):
-                if t - last > gap:
-                    chosen.append((series, key[1], i))
-                    last = exit_t
-                    break
-    entry = spark.createDataFrame(chosen, "series string, chunk long, entry long")
-
-    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "kafka_partition", "kafka_offset"]).reset_index(drop=True)
-        start = int(pdf["entry"].iloc[0])
-        gap = int(pdf["gap_us"].iloc[0])
-        t = pdf["t"].tolist()
-        idx = _greedy(t, start, t[start] - gap - 1, gap)
-        return pdf.loc[idx, ["series", "kafka_partition", "kafka_offset", "arrival"]]
-
-    # One entry row per chunk at most: bounded by the number of chunks.
-    return (chunked.join(F.broadcast(entry), ["series", "chunk"])
-            .groupBy("series", "chunk")
+                    F.unix_micros("arrival").alias("t"), F.lit(1).alias("is_row")))
+    # A probe one gap after each row counts the rows up to there, which numbers the next one.
+    probes = rows.withColumns({"t": F.col("t") + gap[F.col("series")], "is_row": F.lit(0)})
+    counted = with_running_total(rows.unionByName(probes), ["series", "t", F.desc("is_row"), *ORDER[1:]], "is_row", "count")
+    keys = ["series", *ORDER[1:], "arrival"]
+    links = written(counted.groupBy(*keys).agg(
+        F.max(F.when(F.col("is_row") == 1, F.col("count") - 1)).alias("row"),
+        F.max(F.when(F.col("is_row") == 0, F.col("count"))).alias("next")), "throttle-links")
+    ends = links.groupBy("series").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    links = (links.join(F.broadcast(ends), "series")  # one row per series
+             .withColumn("next", F.when(F.col("next") <= F.col("last"), F.col("next")).otherwise(-1))
+             .withColumn("chunk", F.floor(F.col("row") / chunk_rows)))
+
+    def leave(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("row")
+        return pd.DataFrame({"row": rows["row"], "next": chunk_exits(rows["row"].to_numpy(), rows["next"].to_numpy())})
+
+    exits = written(links.groupBy("chunk").applyInPandas(leave, "row long, next long"), "throttle-exits")
+    entries = ends.select(F.col("first").alias("row"))
+    steps = written(exits.join(exits.select(F.col("next").alias("row")).unionByName(entries).distinct(), "row", "left_semi"),
+                    "throttle-steps")
+    while True:
+        # Rows reached in up to n steps lead to all reached in up to 2n.
+        more = entries.join(steps, "row").where("next >= 0").select(F.col("next").alias("row"))
+        entries = written(entries.unionByName(more).distinct(), "throttle-entries")
+        ahead = steps.select(F.col("row").alias("next"), F.col("next").alias("after"))
+        steps = written(steps.join(ahead, "next").where("after >= 0").select("row", F.col("after").alias("next")), "throttle-steps")
+        if steps.isEmpty():
+            break
+
+    def emit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("row")
+        reached = chunk_path(rows["row"].to_numpy(), rows["next"].to_numpy(), rows["entry"].to_numpy())
+        return rows.loc[reached & (rows["row"] != rows["first"]).to_numpy(), keys]
+
+    entered = links.join(entries.select("row", F.lit(True).alias("entry")), "row", "left").fillna(False, ["entry"])
+    return (entered.groupBy("chunk")
             .applyInPandas(emit, "series string, kafka_partition int, kafka_offset long, arrival timestamp"))
+
+
+def _own_links(rows: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Places in ``rows`` that the links lead to; a row whose link leaves them stays put."""
+    place = np.minimum(np.searchsorted(rows, following), len(rows) - 1)
+    return np.where(rows[place] == following, place, np.arange(len(rows)))
+
+
+def chunk_exits(rows: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The first row outside the chunk that each row leads to.  Links only lead forward."""
+    last = _own_links(rows, following)
+    while (last != last[last]).any():
+        last = last[last]
+    return following[last]
+
+
+def chunk_path(rows: np.ndarray, following: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """Which rows of the chunk the entries lead to, themselves included."""
+    link, reached = _own_links(rows, following), entry.astype(bool)
+    while True:
+        reached[link[reached]] = True
+        further = link[link]
+        if (further == link).all():
+            return reached
+        link = further

@@ -103,7 +103,14 @@ def condensed_distances(sample: DataFrame) -> DataFrame:
 
 
 def near_duplicates(lists: DataFrame, max_distance_tenths: int = 3, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Pairs of non-empty tag sets with Jaccard distance at most ``max_distance_tenths / 10``.
+    """``a, b, distance`` of the pairs that ``close_pairs`` finds."""
+    pairs = close_pairs(lists, max_distance_tenths, block_rows)
+    return pairs.select("a", "b", jaccard_distance(F.col("common"), F.col("union_size")).cast("double").alias("distance"))
+
+
+def close_pairs(lists: DataFrame, max_distance_tenths: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Pairs of non-empty tag sets with Jaccard distance at most ``max_distance_tenths / 10``,
+    with ``common`` and ``union_size``.
 
     Prefix filtering (Bayardo et al., 2007; Vernica et al., 2010): tags are
     ordered rarest first, and two sets within the threshold must share one
@@ -126,6 +133,5 @@ def near_duplicates(lists: DataFrame, max_distance_tenths: int = 3, block_rows:
     union = F.size("tags_a") + F.size("tags_b") - common
     return (cand.where(F.least(F.size("tags_a"), F.size("tags_b")) * t_den
                        >= F.greatest(F.size("tags_a"), F.size("tags_b")) * t_num)
-            .select("a", "b", common.alias("common"), union.alias("union_size"))
-            .where(F.col("common") * t_den >= F.col("union_size") * t_num)
-            .select("a", "b", jaccard_distance(F.col("common"), F.col("union_size")).cast("double").alias("distance")))
+            .select("a", "b", common.cast("long").alias("common"), union.cast("long").alias("union_size"))
+            .where(F.col("common") * t_den >= F.col("union_size") * t_num))

@@ -90,23 +90,22 @@ def tag_overlap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "share_100 double, sharing_pairs bigint")
 
 
-def _clusters(spark: SparkSession, data_dir: str, eps: float = clustering.EPS,
-              min_samples: int = clustering.MIN_SAMPLES):
+def _clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lists = distinct_tag_lists(spark, data_dir)
-    pairs = _pairs(lists)
-    labels = clustering.dbscan(lists, pairs, eps, min_samples).checkpoint(eager=True)
-    return lists, pairs, labels
+    # Only lists within the radius are ever paired.
+    pairs = similarity.close_pairs(lists, round(10 * clustering.EPS)).checkpoint(eager=True)
+    return lists, clustering.dbscan(lists, pairs).checkpoint(eager=True)
 
 
 def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """DBSCAN labels (eps 0.7, min_samples 6) of all distinct lists."""
-    return _clusters(spark, data_dir)[2]
+    return _clusters(spark, data_dir)[1]
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette of the density clustering, noise as a label."""
-    _, pairs, labels = _clusters(spark, data_dir)
-    return clustering.silhouette(labels, pairs)
+    lists, labels = _clusters(spark, data_dir)
+    return clustering.silhouette(labels, _pairs(lists))
 
 
 def cluster_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,27 +126,28 @@ def cluster_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest density clusters."""
-    return clustering.cluster_sizes(_clusters(spark, data_dir)[2])
+    return clustering.cluster_sizes(_clusters(spark, data_dir)[1])
 
 
 def cluster_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten tags in each of the ten largest density clusters."""
-    lists, _, labels = _clusters(spark, data_dir)
+    lists, labels = _clusters(spark, data_dir)
     return clustering.cluster_keywords(lists, labels)
 
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of the largest non-noise density cluster."""
-    lists, _, labels = _clusters(spark, data_dir)
+    lists, labels = _clusters(spark, data_dir)
     return clustering.cluster_members(lists, labels)
 
 
 def cluster_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a tag-text classifier of density clusters and label every archived record."""
-    lists, _, labels = _clusters(spark, data_dir)
-    model = classifier.fit(lists, labels)
+    """Learn the density clusters from tags and label every archived record.  ``accuracy`` is
+    the share of right labels among lists held out from learning."""
+    lists, labels = _clusters(spark, data_dir)
     records = tags.rsvp_features(archive(spark, data_dir)).select("event_name", "group_name", "urlkeys")
-    return classifier.label_records(model, records)
+    labelled = classifier.label_records(classifier.fit(lists, labels), records)
+    return labelled.withColumn("accuracy", F.lit(classifier.held_out_accuracy(lists, labels)).cast("double"))
 
 
 def linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
