@@ -386,3 +386,28 @@ def test_lines_of_wrong_kinds_are_kept_with_a_reason(spark, tmp_path):
     rejects = spark.read.parquet(str(tmp_path / "out" / "rejects" / "run")).collect()
     assert {row.line: row.reason for row in rejects} == {line: reason for line, reason in kinds.items() if reason}
     assert archive.read_archive(spark, str(tmp_path / "lines"), "json").count() == 4
+
+
+def test_feed_union_lists_every_record(spark, sf001):
+    def at(record, path):
+        for name in path.split("."):
+            record = (record or {}).get(name)
+        return record
+
+    want = Counter()
+    for row in S.archive_landing(spark, sf001).select("topic", "line").collect():
+        try:
+            record = json.loads(row.line)
+        except ValueError:
+            continue
+        if isinstance(record, dict) and _conforms(record, schema.ARCHIVE):
+            event = at(record, "photo_album.event.id") if row.topic == "photos" else at(record, "event.event_id")
+            want[(row.topic, at(record, {"rsvps": "rsvp_id", "comments": "id", "photos": "photo_id"}[row.topic]),
+                  at(record, "ctime" if row.topic == "photos" else "mtime"), at(record, "member.member_id"),
+                  None if event is None else str(event),
+                  at(record, {"rsvps": "group.group_id", "comments": "group.id", "photos": "photo_album.group.id"}[row.topic]))] += 1
+    got = Counter(map(tuple, S.feed_union(spark, sf001).collect()))
+    events = pd.read_parquet(os.path.join(sf001, "open_events.parquet"), columns=["record_id", "event", "group"])
+    assert {row: n for row, n in got.items() if row[0] != "open_events"} == want
+    assert sorted((row[1], row[4]) for row in got if row[0] == "open_events") == sorted(
+        (record, (event or {}).get("event_id")) for record, event in zip(events["record_id"], events["event"]))

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from turnout.operators import current
+from turnout.operators import current, decode
 from turnout.plans import archive_jobs, stream_jobs
 from turnout.sources.sinks import CurrentTable, TopicSink
 from turnout.streaming import jobs, panes, runner
@@ -109,3 +109,21 @@ def test_event_time_windows_reach_the_last_message(spark, sf001):
     newest = (stream_jobs.decode_messages(spark, sf001).where("response = 'yes'")
               .agg(F.timestamp_seconds(F.floor(F.max("mtime") / 1000))).first()[0])
     assert got.agg(F.max("window_start")).first()[0] == newest
+
+
+def test_unified_view_holds_both_sides_and_goes_on_after_a_restart(spark, sf001, tmp_path):
+    log = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    archive_jobs.archive(spark, sf001).write.parquet(str(tmp_path / "rsvp_archive.parquet"))
+    for part in range(2):
+        log.where(F.pmod("kafka_offset", F.lit(2)) == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed_messages.parquet"))
+        got = stream_jobs.unified_rsvps(spark, str(tmp_path), str(tmp_path / "view"))
+    live = stream_jobs.decode_messages(spark, sf001).drop(*decode.MESSAGE_KEYS)
+    both = [archive_jobs.archive(spark, sf001), live]
+    expected = current.latest_by_key(both[0].transform(current.rsvp_versions).unionByName(current.rsvp_versions(live)), "rsvp_id",
+                                     ["event_id", "group_id", "member_id", "venue_id", "guests", "mtime", "response", "visibility"])
+    for versions, key, name in ((current.event_versions, "event_id", "event_name"), (current.group_versions, "group_id", "group_name"),
+                                (current.member_versions, "member_id", "member_name"), (current.venue_versions, "venue_id", "venue_name")):
+        rows_ = versions(both[0]).unionByName(versions(live))
+        names = current.latest_by_key(rows_, key, [c for c in rows_.columns if c not in (key, "mtime")]).select(key, name)
+        expected = expected.join(names, key, "left")
+    assert rows(got) == rows(expected.select(got.columns)) and live.join(got, "rsvp_id").count() > 0

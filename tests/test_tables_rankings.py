@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same
-from turnout.operators import audit, current, rankings, tables
+from turnout.operators import audit, current, history, rankings, recommend, tables
 from turnout.plans import archive_jobs as jobs
 
 CASES = [
@@ -33,6 +33,10 @@ CASES = [
     (jobs.event_response_summary, rankings.EVENT_RESPONSE_SUMMARY_SQL),
     (jobs.hourly_feed_counts, rankings.HOURLY_FEED_COUNTS_SQL),
     (jobs.key_audit, audit.KEY_AUDIT_SQL),
+    (jobs.attendance_history, history.ATTENDANCE_HISTORY_SQL),
+    (jobs.weekly_group_digest, history.WEEKLY_GROUP_DIGEST_SQL),
+    (jobs.dimension_history, history.DIMENSION_HISTORY_SQL),
+    (jobs.group_recommendations, recommend.RECOMMEND_GROUPS_SQL),
 ]
 
 

@@ -7,6 +7,8 @@ function serves a batch table or a stream.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -133,3 +135,33 @@ def republish_rsvps(raw: DataFrame) -> DataFrame:
     rsvp = raw.where(F.col("rsvp_id").isNotNull())
     record = F.struct(*[F.col(f) for f in RSVP_FIELDS])
     return rsvp.select("rsvp_id", "mtime", json_string_literal(F.to_json(record)).alias("value"))
+
+
+#: Where the records of each feed keep what the activity log lists.
+ACTIVITY = {
+    "rsvps": {"record_id": "rsvp_id", "time": "mtime", "member_id": "member.member_id", "event_id": "event.event_id",
+              "group_id": "group.group_id"},
+    "comments": {"record_id": "id", "time": "mtime", "member_id": "member.member_id", "event_id": "event.event_id",
+                 "group_id": "group.id"},
+    "photos": {"record_id": "photo_id", "time": "ctime", "member_id": "member.member_id", "event_id": "photo_album.event.id",
+               "group_id": "photo_album.group.id"},
+    "open_events": {"record_id": "record_id", "time": "mtime", "event_id": "event.event_id", "group_id": "group.group_id"},
+}
+
+
+def feed_records(msgs: DataFrame, topic: str) -> DataFrame:
+    """The valid records of one feed topic, with the fields of the archive."""
+    typed = typed_lines(landing(msgs.where(F.col("topic") == topic)))
+    return typed.select(F.explode(F.when(F.col("reason").isNull(), F.array("record"))).alias("r")).select("r.*")
+
+
+def feed_union(feeds: dict[str, DataFrame]) -> DataFrame:
+    """One activity log of separate feeds: ``feed``, ``record_id``, ``time``, ``member_id``,
+    ``event_id`` and ``group_id`` of every record.  ``feeds`` maps names of ``ACTIVITY`` to records."""
+    def listed(feed: str) -> DataFrame:
+        places = ACTIVITY[feed]
+        return feeds[feed].select(F.lit(feed).alias("feed"), *(
+            (F.col(places[name]) if name in places else F.lit(None)).cast("string" if name == "event_id" else "long").alias(name)
+            for name in ("record_id", "time", "member_id", "event_id", "group_id")))
+
+    return reduce(DataFrame.unionByName, map(listed, feeds))

@@ -9,7 +9,7 @@ that name) x (RSVPs of the key).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators import current, tables
@@ -120,12 +120,16 @@ def event_response_summary(raw: DataFrame) -> DataFrame:
         F.countDistinct(F.when(is_yes, F.col("member_id"))).alias("yes_members"))
 
 
-def record_kind(raw: DataFrame) -> DataFrame:
-    """Feed kind and record time (epoch ms) of every archived record."""
-    kind = (F.when(F.col("rsvp_id").isNotNull(), "rsvp")
+def feed_kind() -> Column:
+    """Feed kind of an archived record."""
+    return (F.when(F.col("rsvp_id").isNotNull(), "rsvp")
             .when(F.col("id").isNotNull() | F.col("comment").isNotNull(), "comment")
             .when(F.col("photo_id").isNotNull(), "photo").otherwise("other"))
-    return raw.select(kind.alias("kind"), "rsvp_id", "id", "photo_id", "mtime", "ctime")
+
+
+def record_kind(raw: DataFrame) -> DataFrame:
+    """Feed kind and record time (epoch ms) of every archived record."""
+    return raw.select(feed_kind().alias("kind"), "rsvp_id", "id", "photo_id", "mtime", "ctime")
 
 
 def hourly_feed_counts(raw: DataFrame) -> DataFrame:

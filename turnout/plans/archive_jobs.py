@@ -6,9 +6,13 @@ and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from turnout.operators import audit, current, rankings, tables
+from turnout.operators import audit, current, history, rankings, recommend, tables, threads
 from turnout.operators.tables import RSVP_COLUMNS
 from turnout.session import configure, new_run_dir
 from turnout.sources.archive import read_archive, table_path
@@ -149,3 +153,36 @@ def hourly_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, duplicate keys and dangling references of the seven tables."""
     return audit.key_audit(tables.normalise(archive(spark, data_dir)))
+
+
+def attendance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected attendance of every event on the days before it."""
+    return history.attendance_history(archive(spark, data_dir))
+
+
+def weekly_group_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers, members, comments and photos of every group and week."""
+    return history.weekly_group_digest(archive(spark, data_dir))
+
+
+def dimension_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the history of members, events, groups and venues, one table each below ``root``,
+    and list all versions by name."""
+    root, listed = root or new_run_dir(spark, "history"), []
+    for entity, (_, key, values) in history.DIMENSIONS.items():
+        versions = history.dimension_history(archive(spark, data_dir), entity)
+        versions.write.parquet(os.path.join(root, entity))
+        listed.append(spark.read.schema(versions.schema).parquet(os.path.join(root, entity)).select(
+            F.lit(entity).alias("entity"), F.col(key).cast("string").alias("id"), "valid_from", "valid_to",
+            F.col(values[0]).alias("name")))
+    return reduce(DataFrame.unionByName, listed)
+
+
+def group_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten groups for each member, by their likeness to one the member attends."""
+    return recommend.recommend_groups(archive(spark, data_dir))
+
+
+def comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thread, depth and replies of every comment."""
+    return threads.comment_threads(archive(spark, data_dir))

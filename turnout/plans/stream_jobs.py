@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout import schema
 from turnout.operators import decode, schema_report, tables
 from turnout.plans.archive_jobs import archive
 from turnout.session import configure, new_run_dir, written
@@ -225,3 +226,25 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str | None = None, view_p
                   f"FROM {view_prefix}groups g JOIN {view_prefix}rsvps r ON g.group_id = r.group_id "
                   f"WHERE r.response = 'yes' GROUP BY g.group_id, g.group_name")
     return spark.sql(sql)
+
+
+def feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One activity log of the RSVP, comment, photo and open-event feeds."""
+    configure(spark)
+    msgs = read_messages(spark, table_path(data_dir, "feed_messages"))
+    feeds = {topic: decode.feed_records(msgs, topic) for topic in ("rsvps", "comments", "photos")}
+    feeds["open_events"] = spark.read.schema(schema.OPEN_EVENTS).parquet(table_path(data_dir, "open_events"))
+    return decode.feed_union(feeds)
+
+
+def unified_rsvps(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One current view of archived and live RSVPs with the names they refer to.
+
+    A new ``root`` takes up the archive first; an existing one goes on from its last message.
+    """
+    root = root or new_run_dir(spark, "unified")
+    checkpoint = os.path.join(root, "_checkpoint")
+    if not runner.exists(spark, checkpoint):
+        SJ.take_up(archive(spark, data_dir), root)
+    runner.run_to_end([SJ.keep_current(_feed(spark, data_dir), root, checkpoint)])
+    return SJ.read_unified(spark, root)

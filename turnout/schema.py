@@ -56,6 +56,12 @@ ARCHIVE = _s(("rsvp_id", LongType()), ("mtime", LongType()), ("guests", LongType
              ("photo_link", StringType()), ("highres_link", StringType()),
              ("photo_album", PHOTO_ALBUM))
 
+# Landed announcements of open events.
+OPEN_EVENTS = _s(("record_id", LongType()), ("mtime", LongType()), ("status", StringType()), ("description", StringType()),
+                 ("event", _s(("event_id", StringType()), ("event_name", StringType()), ("time", LongType()))),
+                 ("group", _s(("group_id", LongType()), ("group_name", StringType()), ("group_city", StringType()),
+                              ("group_country", StringType()), ("group_topics", ArrayType(TOPIC)))))
+
 # One message of the message bus (feed topics and metric topics alike).
 MESSAGE = _s(("topic", StringType()), ("kafka_partition", IntegerType()),
              ("kafka_offset", LongType()), ("arrival", TimestampType()), ("value", StringType()))
