@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from turnout.operators import current, decode
+from turnout.operators import current, decode, tables
 from turnout.plans import archive_jobs, stream_jobs
 from turnout.sources.sinks import CurrentTable, TopicSink
 from turnout.streaming import jobs, panes, runner
@@ -127,3 +127,18 @@ def test_unified_view_holds_both_sides_and_goes_on_after_a_restart(spark, sf001,
         names = current.latest_by_key(rows_, key, [c for c in rows_.columns if c not in (key, "mtime")]).select(key, name)
         expected = expected.join(names, key, "left")
     assert rows(got) == rows(expected.select(got.columns)) and live.join(got, "rsvp_id").count() > 0
+
+
+def test_snapshot_holds_the_tables_and_serves_sql(spark, sf001, tmp_path):
+    counts = {row.table_name: row.row_count for row in stream_jobs.snapshot_etl(spark, sf001, str(tmp_path), "run").collect()}
+    built = tables.normalise(archive_jobs.archive(spark, sf001))
+    assert counts == {name: table.count() for name, table in built.items()}
+    for name in tables.TABLE_NAMES:
+        assert rows(spark.read.parquet(str(tmp_path / name / "run"))) == rows(built[name])
+    with pytest.raises(FileExistsError):
+        stream_jobs.snapshot_etl(spark, sf001, str(tmp_path), "run")
+    sql = "SELECT event_name, count(*) AS n FROM v_events GROUP BY event_name"
+    expected = rows(built["events"].groupBy("event_name").count())
+    for root in (str(tmp_path), None):
+        got = stream_jobs.adhoc_sql(spark, sf001, sql, "v_", root, "run").withColumnRenamed("n", "count")
+        assert rows(got) == expected

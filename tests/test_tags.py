@@ -254,3 +254,39 @@ def test_planted_clusters_are_found(spark):
     words = clustering.cluster_keywords(lists, labels).where("cluster = 1").orderBy("rank").collect()
     assert (words[0].urlkey, words[0].n) == ("popular", 15)
     assert words[1].n == max(sum(f"g1-{t}" in sets[i] for i in sets) for t in range(8))
+
+
+def test_grid_search_equals_single_runs(spark):
+    """Made-up lists of three sizes of groups."""
+    rng = random.Random(11)
+    rows = [(i, rng.sample([f"{i % 7 if i % 3 else i}-{t}" for t in range(6)], 4)) for i in range(70)]
+    lists = spark.createDataFrame(rows, "id long, urlkeys array<string>")
+    pairs = similarity.overlap_pairs(tags.tag_sets(lists)).checkpoint()
+    got = T.grid_search(lists, pairs, [0.5, 0.8], [3, 8]).collect()
+    assert len(got) == 4 and len({row.clusters for row in got}) > 1
+    for row in got:
+        labels = clustering.dbscan(lists, pairs, row.eps, row.min_samples).checkpoint()
+        found = {r.id: r.cluster for r in labels.collect()}
+        assert row.clusters == len(set(found.values()) - {-1}) and row.noise == list(found.values()).count(-1)
+        score = clustering.silhouette(labels, pairs).first()[0]
+        assert row.silhouette == score or math.isclose(row.silhouette, score, rel_tol=1e-9)
+
+
+def test_modelling_rows_and_profile(spark, sf001):
+    archive = pd.read_parquet(os.path.join(sf001, "rsvp_archive.parquet"), columns=["event", "group", "response"])
+    want = Counter()
+    for event, group, response in zip(archive["event"], archive["group"], archive["response"]):
+        event_name, group_name = (event or {}).get("event_name"), (group or {}).get("group_name")
+        topics = (group or {}).get("group_topics")
+        keys = tuple(() if topics is None else [None if t is None else t["urlkey"] for t in topics])
+        text = (event_name or "") + (group_name or "") + " ".join(key for key in keys if key is not None)
+        want[event_name, group_name, keys, text, int(response == "yes")] += 1
+    assert Counter((r.event_name, r.group_name, tuple(r.urlkeys), r.all_text, r.response) for r in T.rsvp_features(spark, sf001).collect()) == want
+
+    lists = _lists(sf001)
+    assert [(row.id, tuple(row.urlkeys)) for row in T.head_sample(spark, sf001).orderBy("id").collect()] == list(enumerate(lists))[:1000]
+    sets = [{tag for tag in keys if tag is not None} for keys in lists]
+    uses = sorted(Counter(tag for tags_ in sets for tag in tags_).values(), reverse=True)
+    profile = T.tag_overlap_profile(spark, sf001).first()
+    assert (profile.lists, profile.vocabulary, profile.sharing_pairs) == (len(lists), len(uses), sum(bool(a & b) for a, b in combinations(sets, 2)))
+    assert math.isclose(profile.mean_tags, sum(map(len, sets)) / len(sets)) and math.isclose(profile.top_share, uses[0] / len(lists))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.operators.graph import connected_components
@@ -25,40 +25,66 @@ TOP_KEYWORDS = 10
 NOISE = -1
 
 
-def within(eps: float):
+def within(eps: float) -> Column:
     """Predicate on ``common``/``union_size``: Jaccard distance <= eps, exactly."""
+    if eps >= 1:
+        raise ValueError("radii of 1 or more link lists that share nothing; use eps < 1")
     f = Fraction(str(eps))
     return (f.denominator - f.numerator) * F.col("union_size") <= f.denominator * F.col("common")
 
 
 def dbscan(ids: DataFrame, pairs: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
-    """``(id, cluster, is_core)`` for every id (Ester et al., 1996).
+    """``(id, cluster, is_core)`` for every id; see ``dbscan_grid``."""
+    return dbscan_grid(ids, pairs, [(eps, min_samples)]).drop("setting")
+
+
+def dbscan_grid(ids: DataFrame, pairs: DataFrame, settings: list[tuple[float, int]]) -> DataFrame:
+    """``(setting, id, cluster, is_core)`` for every id and setting (Ester et al., 1996).
 
     A list neighbours itself and the lists within ``eps``; a core list has at
     least ``min_samples`` neighbours.  Linked core lists form a cluster named
     by its smallest id; a non-core list next to a core list joins the smallest
     such cluster; everything else is noise (-1).
+
+    ``settings`` has ``(eps, min_samples)`` pairs.  Neighbours are counted once per radius, and
+    the clusters of all settings are found together, as parts of one graph that has a node
+    for each setting and list.
     """
-    if eps >= 1:
-        raise ValueError("radii of 1 or more link lists that share nothing; use eps < 1")
-    near = pairs.where(within(eps)).select("a", "b")
-    both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    degree = both.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("nb"))
-    nodes = (ids.select("id").join(degree, "id", "left")
-             .select("id", ((F.coalesce("nb", F.lit(0)) + 1) >= min_samples).alias("is_core")))
-    core = nodes.where("is_core").select("id")
-    core_edges = (near.join(core.withColumnRenamed("id", "a"), "a")
-                  .join(core.withColumnRenamed("id", "b"), "b").select("a", "b"))
-    comp = connected_components(core, core_edges)
-    border = (both.join(comp.withColumnRenamed("id", "b"), "b")
-              .groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near_cluster")))
-    return (nodes.join(comp, "id", "left").join(border, "id", "left")
-            .select("id", F.coalesce("component", "near_cluster", F.lit(NOISE)).cast("long").alias("cluster"),
-                    "is_core"))
+    radii, n = sorted({eps for eps, _ in settings}), len(settings)
+    of_radius = F.array(*(F.array(*(F.lit(i) for i, (eps, _) in enumerate(settings) if eps == radius)) for radius in radii))
+    least = F.array(*(F.lit(min_samples) for _, min_samples in settings))
+
+    near = pairs.select("a", "b", F.explode(F.array_compact(F.array(*(F.when(within(radius), i) for i, radius in enumerate(radii)))))
+                        .alias("radius"))
+    both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "radius"))
+    degree = both.groupBy(F.col("a").alias("id"), "radius").agg(F.count(F.lit(1)).alias("nb"))
+    every = ids.select("id", F.explode(F.array(*map(F.lit, range(len(radii))))).alias("radius"))
+    nodes = (every.join(degree, ["id", "radius"], "left")
+             .select("id", F.coalesce("nb", F.lit(0)).alias("nb"), F.explode(of_radius[F.col("radius")]).alias("setting"))
+             .select((F.col("id") * n + F.col("setting")).alias("node"), "id", "setting",
+                     (F.col("nb") + 1 >= least[F.col("setting")]).alias("is_core")))
+    core = nodes.where("is_core").select("node")
+    links = both.select("a", "b", F.explode(of_radius[F.col("radius")]).alias("setting")).select(
+        (F.col("a") * n + F.col("setting")).alias("a"), (F.col("b") * n + F.col("setting")).alias("b"))
+    to_core = links.join(core.withColumnRenamed("node", "b"), "b")
+    comp = connected_components(core.withColumnRenamed("node", "id"), to_core.where("a < b").join(core.withColumnRenamed("node", "a"), "a"))
+    comp = comp.withColumnRenamed("id", "node")
+    border = to_core.join(comp.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
+        F.min("component").alias("near_cluster"))
+    cluster = F.floor(F.coalesce("component", "near_cluster") / n)
+    return (nodes.join(comp, "node", "left").join(border, "node", "left")
+            .select("setting", "id", F.coalesce(cluster, F.lit(NOISE)).cast("long").alias("cluster"), "is_core"))
 
 
 def silhouette(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Mean silhouette (Rousseeuw, 1987) of ``labels`` under Jaccard distance.
+    """``score``: the silhouette of one clustering; see ``silhouettes``."""
+    found = silhouettes(labels.select("id", "cluster", F.lit(0).alias("setting")), pairs)
+    return found.agg(F.first("score").alias("score"))
+
+
+def silhouettes(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(setting, score)``: mean silhouette (Rousseeuw, 1987) of each ``setting`` of ``labels``
+    under Jaccard distance.
 
     For list i in cluster C the total distance to C's other members is
     ``(|C| - 1) - sum of similarities to them``, where only overlapping pairs
@@ -68,28 +94,27 @@ def silhouette(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     sim = pairs.select("a", "b", (F.col("common") / F.col("union_size")).alias("s"))
     both = sim.unionByName(sim.select(F.col("b").alias("a"), F.col("a").alias("b"), "s"))
-    lab = labels.select("id", "cluster")
-    sizes = lab.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    st = lab.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("cluster").alias("k")).first()
-    n, k = st["n"], st["k"]
-    to_cluster = (both.join(lab.withColumnRenamed("id", "b").withColumnRenamed("cluster", "cb"), "b")
-                  .groupBy(F.col("a").alias("id"), "cb").agg(F.sum("s").alias("ssum")))
-    per = (to_cluster.join(lab, "id").join(sizes.withColumnRenamed("cluster", "cb").withColumnRenamed("size", "nb"), "cb"))
-    own = (per.where(F.col("cb") == F.col("cluster")).select("id", "ssum"))
+    lab = labels.select("setting", "id", "cluster")
+    sizes = lab.groupBy("setting", "cluster").agg(F.count(F.lit(1)).alias("size"))
+    totals = sizes.groupBy("setting").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("k"))
+    to_cluster = (both.join(lab.select(F.col("id").alias("b"), "setting", F.col("cluster").alias("cb")), "b")
+                  .groupBy(F.col("a").alias("id"), "setting", "cb").agg(F.sum("s").alias("ssum")))
+    per = (to_cluster.join(lab, ["setting", "id"])
+           .join(sizes.select("setting", F.col("cluster").alias("cb"), F.col("size").alias("nb")), ["setting", "cb"]))
+    own = per.where(F.col("cb") == F.col("cluster")).select("setting", "id", "ssum")
     other = (per.where(F.col("cb") != F.col("cluster"))
-             .groupBy("id").agg(F.min((F.col("nb") - F.col("ssum")) / F.col("nb")).alias("b_edge"),
-                                F.count(F.lit(1)).alias("touched")))
-    rows = lab.join(sizes, "cluster").join(own, "id", "left").join(other, "id", "left")
+             .groupBy("setting", "id").agg(F.min((F.col("nb") - F.col("ssum")) / F.col("nb")).alias("b_edge"),
+                                           F.count(F.lit(1)).alias("touched")))
+    # One row per setting.
+    rows = (lab.join(sizes, ["setting", "cluster"]).join(own, ["setting", "id"], "left").join(other, ["setting", "id"], "left")
+            .join(F.broadcast(totals), "setting"))
     a = F.when(F.col("size") > 1, (F.col("size") - 1 - F.coalesce("ssum", F.lit(0.0))) / (F.col("size") - 1))
-    untouched = F.coalesce("touched", F.lit(0)) < F.lit(k - 1)
+    untouched = F.coalesce("touched", F.lit(0)) < F.col("k") - 1
     b = F.when(untouched, F.least(F.coalesce("b_edge", F.lit(1.0)), F.lit(1.0))).otherwise(F.col("b_edge"))
     m = F.greatest(a, b)
     s = F.when((F.col("size") <= 1) | (m == 0), 0.0).otherwise((b - a) / m)
-
-    score = rows.agg(F.avg(s).alias("score"))
-    if k < 2 or k == n:
-        return score.select(F.lit(None).cast("double").alias("score"))
-    return score.select(F.col("score").cast("double"))
+    valid = (F.col("k") >= 2) & (F.col("k") < F.col("n"))
+    return rows.groupBy("setting").agg(F.avg(F.when(valid, s)).alias("score"))
 
 
 def cluster_sizes(labels: DataFrame, k: int = TOP_CLUSTERS) -> DataFrame:

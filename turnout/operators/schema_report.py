@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions import messages as M
+from turnout.session import written
 
 SCALARS = ["int", "frac", "bool", "string"]
 
@@ -53,15 +54,18 @@ def schema_report(msgs: DataFrame) -> DataFrame:
                                                   F.lit("map<string,variant>"))).alias("path", "node"))
              .select("path", F.array().cast("array<string>").alias("anc"), "node")
              .withColumn("cls", _kind_class(F.col("node"))))
-    # Each level is persisted so that the next one and the final union read
-    # it instead of re-parsing the messages; a lost block is recomputed.
-    seen = []
+    # A level is kept until the next one is built from it; of its values only the
+    # distinct paths and kinds stay.
+    seen, above = [], None
     while True:
         level = level.persist(StorageLevel.MEMORY_AND_DISK)
-        seen.append(level.select("path", "anc", "cls"))
-        if level.where(F.col("cls").isin("object", "array")).isEmpty():
+        seen.append(written(level.select("path", "anc", "cls").distinct(), "schema-level"))
+        if above is not None:
+            above.unpersist()
+        if seen[-1].where(F.col("cls").isin("object", "array")).isEmpty():
+            level.unpersist()
             break
-        level = _children(level)
+        above, level = level, _children(level)
     nodes = seen[0]
     for more in seen[1:]:
         nodes = nodes.unionByName(more)

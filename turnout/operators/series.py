@@ -75,18 +75,18 @@ def signed_points(msgs: DataFrame, n: int = 20) -> DataFrame:
                     (F.col("value") > 0).alias("positive")))
 
 
-def rolling_mean(msgs: DataFrame, n: int = 20) -> DataFrame:
+def rolling_mean(msgs: DataFrame, n: int = 20, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Mean of each score and up to ``n - 1`` scores just before it.
 
-    Rows get global positions; each row is sent to the ``n`` positions whose
-    window holds it, and the windows are averaged by a grouped aggregate.
+    Rows get global positions and are averaged in chunks of positions.  The last rows of a
+    chunk also go to the next one, which needs them for its first means.
     """
     pts = with_sorted_index(score_points(msgs), ORDER, "pos")
-    spread = pts.select(F.explode(F.sequence(F.col("pos"), F.col("pos") + n - 1)).alias("pos"),
-                        F.col("value").alias("v"))
-    means = spread.groupBy("pos").agg(F.avg("v").alias("mean"))
-    return (pts.join(means, "pos")
-            .select("kafka_partition", "kafka_offset", "arrival", "value", "mean"))
+    chunk = F.floor(F.col("pos") / chunk_rows)
+    chunks = F.array_distinct(F.array(chunk, F.floor((F.col("pos") + n - 1) / chunk_rows)))
+    before = Window.partitionBy("chunk").orderBy("pos").rowsBetween(1 - n, 0)
+    return (pts.select("*", F.explode(chunks).alias("chunk")).withColumn("mean", F.avg("value").over(before))
+            .where(F.col("chunk") == chunk).select("kafka_partition", "kafka_offset", "arrival", "value", "mean"))
 
 
 def merge_top_updates(msgs: DataFrame, tick_s: int = 3, k: int = 5) -> DataFrame:

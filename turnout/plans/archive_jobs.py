@@ -16,7 +16,7 @@ from turnout.operators import audit, current, history, rankings, recommend, tabl
 from turnout.operators.tables import RSVP_COLUMNS
 from turnout.session import configure, new_run_dir
 from turnout.sources.archive import read_archive, table_path
-from turnout.sources.sinks import CurrentTable
+from turnout.sources.sinks import CurrentTable, write_tables
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +150,15 @@ def hourly_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.hourly_feed_counts(archive(spark, data_dir))
 
 
-def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null keys, duplicate keys and dangling references of the seven tables."""
-    return audit.key_audit(tables.normalise(archive(spark, data_dir)))
+def key_audit(spark: SparkSession, data_dir: str, snapshot: dict[str, str] | None = None) -> DataFrame:
+    """Null keys, duplicate keys and dangling references of the seven tables.
+
+    ``snapshot`` has the paths of stored tables by name; without it the tables are built and
+    stored first, so that no check builds them again.
+    """
+    built = tables.normalise(archive(spark, data_dir))
+    paths = snapshot or write_tables(built, new_run_dir(spark, "audit"))
+    return audit.key_audit({name: spark.read.schema(built[name].schema).parquet(path) for name, path in paths.items()})
 
 
 def attendance_history(spark: SparkSession, data_dir: str) -> DataFrame:

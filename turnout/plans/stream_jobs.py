@@ -219,9 +219,18 @@ def lines_etl(spark: SparkSession, path: str, root: str | None = None, stamp: st
     return _row_counts({name: spark.read.schema(built[name].schema).parquet(path) for name, path in paths.items()})
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, sql: str | None = None, view_prefix: str = "") -> DataFrame:
-    """Run user SQL over the seven snapshot views (default: yes answers per group)."""
-    snapshot_etl(spark, data_dir, view_prefix=view_prefix)
+def adhoc_sql(spark: SparkSession, data_dir: str, sql: str | None = None, view_prefix: str = "",
+              root: str | None = None, stamp: str | None = None) -> DataFrame:
+    """Run user SQL over views of the seven tables (default: yes answers per group).
+
+    ``root`` and ``stamp`` name a stored snapshot.  Without one the views stand for the tables
+    of the archive, and a query builds only those that it reads.
+    """
+    if root:
+        sinks.register_views(spark, root, tables.TABLE_NAMES, stamp, view_prefix)
+    else:
+        for name, rows in tables.normalise(archive(spark, data_dir)).items():
+            rows.createOrReplaceTempView(f"{view_prefix}{name}")
     sql = sql or (f"SELECT g.group_id, g.group_name, count(r.rsvp_id) AS rsvp_yes "
                   f"FROM {view_prefix}groups g JOIN {view_prefix}rsvps r ON g.group_id = r.group_id "
                   f"WHERE r.response = 'yes' GROUP BY g.group_id, g.group_name")

@@ -111,17 +111,21 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters, noise and silhouette for twelve DBSCAN settings on one pair table."""
     lists = distinct_tag_lists(spark, data_dir)
-    pairs = _pairs(lists)
-    rows = []
-    for eps in GRID_EPS:
-        for ms in GRID_MIN_SAMPLES:
-            labels = clustering.dbscan(lists, pairs, eps, ms).checkpoint(eager=True)
-            c = labels.agg(F.countDistinct(F.when(F.col("cluster") != clustering.NOISE, F.col("cluster"))).alias("c"),
-                           F.count(F.when(F.col("cluster") == clustering.NOISE, 1)).alias("noise")).first()
-            score = clustering.silhouette(labels, pairs).first()["score"]
-            rows.append((eps, ms, c["c"], c["noise"], score))
-    return spark.createDataFrame(rows, "eps double, min_samples int, clusters bigint, noise bigint, "
-                                       "silhouette double")
+    return grid_search(lists, _pairs(lists), GRID_EPS, GRID_MIN_SAMPLES)
+
+
+def grid_search(lists: DataFrame, pairs: DataFrame, radii: list[float], min_samples: list[int]) -> DataFrame:
+    """One row of figures for each radius and number of samples."""
+    settings = [(eps, least) for eps in radii for least in min_samples]
+    labels = clustering.dbscan_grid(lists, pairs, settings).checkpoint(eager=True)
+    noise = F.col("cluster") == clustering.NOISE
+    counts = labels.groupBy("setting").agg(F.countDistinct(F.when(~noise, F.col("cluster"))).alias("clusters"),
+                                           F.count(F.when(noise, 1)).alias("noise"))
+    names = lists.sparkSession.createDataFrame([(i, *setting) for i, setting in enumerate(settings)],
+                                               "setting int, eps double, min_samples int")
+    found = names.join(counts, "setting", "left").join(clustering.silhouettes(labels, pairs), "setting", "left")
+    return found.select("eps", "min_samples", F.coalesce("clusters", F.lit(0)).alias("clusters"),
+                        F.coalesce("noise", F.lit(0)).alias("noise"), F.col("score").alias("silhouette"))
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
