@@ -282,6 +282,17 @@ def test_sets_share_a_key_whatever_else_their_slices_hold():
             assert len(np.intersect1d(*alone)), (percent, size)
 
 
+def test_linked_sets_share_a_rare_shingle_in_any_order():
+    rng = np.random.default_rng(3)
+    for percent in (80, 85):
+        for size in [*range(1, 60), 400]:
+            counts = rng.integers(2, 9, 64)
+            common = rng.choice(1 << 40, size, replace=False).astype(np.uint64)
+            more = rng.choice(1 << 40, size * 100 // percent - size, replace=False).astype(np.uint64)
+            keys, owners = set_join.rare_keys([np.sort(common), np.unique(np.concatenate([common, more]))], percent, counts)
+            assert len(np.intersect1d(keys[owners == 0], keys[owners == 1])), (percent, size)
+
+
 def test_copies_of_a_frequent_text_are_linked_in_groups(spark):
     hashed = spark.range(1000).select(F.lit(0).alias("family"), F.lit(7).alias("hash"), F.col("id").alias("doc_id"))
     firsts, copies = set_join._link_copies(hashed, 20)

@@ -15,7 +15,11 @@ the matrix holds which shingles occur anywhere in a group.  A document's row tim
 the matrix bounds its overlap with every member of a group at once.  Only groups
 that pass the bound are opened and compared member by member.
 
-Large families are cut in parts of bounded size.  Some documents of the family are
+A long passage that very many documents quote can still join them into one large family.  Such
+a family is dealt again by its rare shingles: however shingles are ordered, two linked
+sets share one of the first few in that order, and rare ones come first.
+
+Families that stay large are cut in parts of bounded size.  Some documents of the family are
 added to every part, which joins most parts' results.  What is still apart is then
 compared across parts.
 """
@@ -39,6 +43,8 @@ MIN_PERCENT = 80
 PART_DOCS = 128
 #: Documents of a large family that are added to each of its parts.
 ANCHORS = 16
+#: Counters for the shingles of large families; shingles that share one count as equally rare.
+RARITY_SLOTS = 1 << 18
 _TOKEN_BLOCK = 1 << 14
 
 
@@ -178,6 +184,51 @@ def _families(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFram
     return connected_components(nodes, edges).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
 
 
+def rare_keys(sets: list[np.ndarray], min_percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, of which any two linked sets share at least one, and
+    each one's set.  ``counts`` says how many sets a shingle's slot occurs in; a shingle
+    counted once has no partner and is left out."""
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for i, tokens in enumerate(sets):
+        held = counts[mix(tokens) % np.uint64(len(counts))]
+        # Linked sets have at least min_percent of this one's shingles in common with it.
+        first = np.lexsort((tokens, held))[:len(tokens) - -(-len(tokens) * min_percent // 100) + 1]
+        found = tokens[first[held[first] > 1]]
+        keys.append(found)
+        owners.append(np.full(len(found), i))
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def _split_families(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """``doc_id`` and ``family`` of the documents in ``texts`` that share a rare shingle with
+    another, directly or through others."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_SLOTS, np.int64)
+        for rows in small_slices(batches):
+            for tokens in shingle_sets(rows.column("text"), shingle_words):
+                counts += np.bincount((mix(tokens) % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"slot": slots, "n": counts[slots]})
+
+    # One row per slot at most, whatever the input.
+    held = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    counts[held["slot"]] = held["n"]
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in small_slices(batches):
+            keys, owners = rare_keys(shingle_sets(rows.column("text"), shingle_words), min_percent, shared.value)
+            yield pa.RecordBatch.from_pydict({"hash": keys.view(np.int64), "doc_id": rows.column("doc_id").to_numpy()[owners]})
+
+    keys = texts.select("doc_id", "text").mapInArrow(send, "hash long, doc_id long").withColumn("family", F.lit(0))
+    _, links = _link_copies(keys.distinct(), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    links = stored(links.distinct(), "rare-links")
+    nodes = links.select(F.col("a").alias("id")).union(links.select("b"))
+    return connected_components(nodes, links).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
+
+
 def _compare(rows: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Links ``a, b`` inside each group of ``rows`` (``family``, ``part``, ``block``,
     ``doc_id``, ``text``, ``known``, ``query``)."""
@@ -211,6 +262,13 @@ def _link_copies(hashed: DataFrame, shares: int) -> tuple[DataFrame, DataFrame]:
     return firsts, copies.select(F.col("doc_id").alias("a"), F.col("known").alias("b"))
 
 
+def _in_parts(members: DataFrame) -> DataFrame:
+    """``members`` (``family``, ``hash``, ``doc_id``) dealt to the parts of their families."""
+    parts = members.groupBy("family").agg(F.ceil(F.count("*") / PART_DOCS).alias("parts"))
+    return members.join(parts, "family").withColumns({
+        "part": F.pmod(F.xxhash64("doc_id"), F.col("parts")), "known": F.col("doc_id")})
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id`` and ``component_id`` of every document that links to another;
     ``component_id`` is the smallest id that links lead to.
@@ -229,13 +287,15 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     firsts, copies = _link_copies(hashed, shares)
 
     # Who is compared with whom is settled before any text moves.
-    members = firsts.where("doc_id = known").drop("known")
-    parts = members.groupBy("family").agg(F.ceil(F.count("*") / PART_DOCS).alias("parts"))
-    members = stored(members.join(parts, "family").withColumns({
-        "part": F.pmod(F.xxhash64("doc_id"), F.col("parts")), "known": F.col("doc_id")}), "family-members")
+    members = stored(_in_parts(firsts.where("doc_id = known").drop("known")), "family-members")
     texts = stored(docs.withColumn("hash", F.xxhash64("text")).join(
-        members, ["doc_id", "hash"], "left_semi")
+        members.select("doc_id", "hash", (F.col("parts") > 1).alias("large")), ["doc_id", "hash"])
         .dropDuplicates(["doc_id", "hash"]), "member-texts")
+    split = _split_families(texts.where("large"), shingle_words, min_percent)
+    kept = members.where("parts = 1").select("family", "hash", "doc_id")
+    members = stored(_in_parts(kept.unionByName(
+        members.where("parts > 1").select("hash", "doc_id").join(split, "doc_id"))), "family-members")
+    texts = texts.drop("large")
     rank = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("doc_id", F.lit(1))))
     anchors = (members.where("parts > 1").withColumn("rank", rank).where(F.col("rank") <= ANCHORS).drop("rank")
                .withColumn("home", F.col("part")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
