@@ -45,6 +45,8 @@ PART_DOCS = 128
 ANCHORS = 16
 #: Counters for the shingles of large families; shingles that share one count as equally rare.
 RARITY_SLOTS = 1 << 18
+#: What a task counts less often than this is rare and not reported.
+FREQUENT = 4
 _TOKEN_BLOCK = 1 << 14
 
 
@@ -186,16 +188,15 @@ def _families(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFram
 
 def rare_keys(sets: list[np.ndarray], min_percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rarest shingles of each set, of which any two linked sets share at least one, and
-    each one's set.  ``counts`` says how many sets a shingle's slot occurs in; a shingle
-    counted once has no partner and is left out."""
+    each one's set.  ``counts`` says how frequent the shingles of each slot are."""
     keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for i, tokens in enumerate(sets):
         held = counts[mix(tokens) % np.uint64(len(counts))]
         # Linked sets have at least min_percent of this one's shingles in common with it.
-        first = np.lexsort((tokens, held))[:len(tokens) - -(-len(tokens) * min_percent // 100) + 1]
-        found = tokens[first[held[first] > 1]]
-        keys.append(found)
-        owners.append(np.full(len(found), i))
+        length = len(tokens) + 1 - -(-len(tokens) * min_percent // 100) if len(tokens) else 0
+        first = np.lexsort((tokens, held))[:length]
+        keys.append(tokens[first])
+        owners.append(np.full(len(first), i))
     return np.concatenate(keys), np.concatenate(owners)
 
 
@@ -208,7 +209,7 @@ def _split_families(texts: DataFrame, shingle_words: int, min_percent: int) -> D
         for rows in small_slices(batches):
             for tokens in shingle_sets(rows.column("text"), shingle_words):
                 counts += np.bincount((mix(tokens) % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
-        slots = np.flatnonzero(counts)
+        slots = np.flatnonzero(counts >= FREQUENT)
         yield pa.RecordBatch.from_pydict({"slot": slots, "n": counts[slots]})
 
     # One row per slot at most, whatever the input.
