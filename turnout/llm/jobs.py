@@ -7,6 +7,7 @@ document, page or match.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,9 +101,10 @@ def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by linked pseudonyms.  The key
     comes from the setting ``turnout.pseudonym.key``; releases that share a key share
-    pseudonyms."""
+    pseudonyms.  Without the setting each run takes a random key of its own, so that
+    nobody can undo the pseudonyms."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonyms.replace_personal_data(docs, spark.conf.get("turnout.pseudonym.key", "corpus"))
+    return pseudonyms.replace_personal_data(docs, spark.conf.get("turnout.pseudonym.key", None) or secrets.token_hex(32))
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
