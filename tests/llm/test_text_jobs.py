@@ -125,6 +125,16 @@ def test_packing_loses_no_token_and_no_order(spark, ranks):
     assert joined == {r.doc_id: r.ids for r in byte_bpe.encode_texts(docs, ranks).collect() if r.ids}
 
 
+def test_texts_of_long_white_space_are_packed(spark, ranks):
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 30_000, "c" * 1_500_000]
+    packed = packing.pack_documents(table(spark, texts).coalesce(1), ranks).collect()
+    sizes = Counter()
+    for row in packed:
+        for doc, a, b in zip(row.doc_ids, row.cumulative_lengths, row.cumulative_lengths[1:]):
+            sizes[doc] += b - a
+    assert sizes == {r.doc_id: len(r.ids) for r in byte_bpe.encode_texts(table(spark, texts), ranks).collect()}
+
+
 def test_best_fit_takes_the_fullest_row_that_has_room():
     rng = random.Random(5)
     sizes = [rng.randint(1, 64) for _ in range(500)]
@@ -203,9 +213,9 @@ def test_copies_in_capitals_are_found_in_any_script(spark):
 
 
 def repeated_lines(texts, min_words):
-    """Every run of whole lines of enough words that an earlier place has."""
+    """Lines of every run of enough words that an earlier place has, apart from the run."""
     lines = [(i, j, line) for i, text in enumerate(texts) if text for j, line in enumerate(text.split("\n")) if line.split()]
-    seen, gone = set(), set()
+    seen, gone = {}, set()
     for at in range(len(lines)):
         run = []
         for i, j, line in lines[at:]:
@@ -214,9 +224,8 @@ def repeated_lines(texts, min_words):
             run.append((i, j, line))
             key = tuple(line for *_, line in run)
             if sum(len(line.split()) for line in key) >= min_words:
-                if key in seen:
+                if seen.setdefault(key, (i, j)) < run[0][:2]:
                     gone |= {(i, j) for i, j, _ in run}
-                seen.add(key)
     return gone
 
 
@@ -224,7 +233,8 @@ def test_repeated_passages_are_cut_once(spark):
     rng = random.Random(9)
     stock = [words(rng, n) for n in (3, 4, 6, 9, 12, 15)]
     texts = ["\n".join(rng.choice(stock) if rng.random() < 0.6 else words(rng, 5) for _ in range(12)) for _ in range(40)]
-    texts += [None, "", texts[0]]
+    repeating = "\n".join(["one line of five words"] * 11)
+    texts += [None, "", texts[0], repeating, "\n".join(["so", "it goes on and on"] * 9), repeating]
     gone = repeated_lines(texts, 20)
     got = line_dedup.delete_repeated_lines(table(spark, texts, first=["x"] * len(texts)), min_words=20)
     assert got.columns == ["doc_id", "text", "first", "n_cut_lines"]
@@ -232,6 +242,8 @@ def test_repeated_passages_are_cut_once(spark):
         text = texts[row.doc_id]
         kept = text and "\n".join(line for j, line in enumerate(text.split("\n")) if (row.doc_id, j) not in gone)
         assert row.text == kept
+        if row.doc_id == 43:
+            assert row.text == "\n".join(["one line of five words"] * 4)
 
 
 def test_groups_equal_a_search_over_all_pairs(spark, monkeypatch):

@@ -4,9 +4,10 @@ A window is the shortest run of lines from one line on, or up to one line, that
 holds ``min_words`` words.  Two documents that share a passage of that many words
 share at least one window, and hence the window's smallest line hash: its
 fingerprint.  Only windows whose fingerprint occurs in several places are looked
-at further.  A match grows to both sides as long as the windows that begin or end
-at its next lines match as well, and so covers the whole shared passage.  The
-first place of a passage keeps it, all later ones lose it.
+at further: those of the same content are grouped, and the first place of each
+group keeps its lines.  Every other place that doesn't overlap the first one
+loses them.  Windows begin and end at every line, so together they cover the
+whole of a longer shared passage.
 
 All steps are joins, windows and aggregates over line hashes and positions; texts
 are only read to hash their lines and once more to cut them.
@@ -48,15 +49,16 @@ def _line_windows(texts: DataFrame, min_words: int) -> DataFrame:
 
 def repeated_runs(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc, first, last``: runs of lines of ``texts`` (``doc``, ``text``) that occur
-    at an earlier place.  Places are ordered by ``doc`` and line."""
+    at an earlier place, apart from them.  Places are ordered by ``doc`` and line."""
     runs = stored(_line_windows(texts, min_words), "line-windows")
     place = F.struct("doc", "least.line")
     shared = (runs.groupBy(F.col("least.hash").alias("fingerprint"))
               .agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one != other").select("fingerprint"))
     runs = runs.withColumn("fingerprint", F.col("least.hash")).join(shared, "fingerprint", "left_semi")
-    original = runs.groupBy("content").agg(F.min(F.struct("doc", "first")).alias("original"), F.count("*").alias("n"))
-    return (runs.join(original.where("n > 1"), "content").where(F.struct("doc", "first") > F.col("original"))
-            .select("doc", "first", "last"))
+    original = runs.groupBy("content").agg(F.min(F.struct("doc", "first", "last")).alias("original"), F.count("*").alias("n"))
+    # In text of repeating lines, a run may overlap its own original, which has to stay.
+    apart = ~F.col("doc").eqNullSafe(F.col("original.doc")) | (F.col("first") > F.col("original.last"))
+    return runs.join(original.where("n > 1"), "content").where(apart).select("doc", "first", "last")
 
 
 def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -9,6 +9,7 @@ room finds that row in a logarithmic number of steps.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +18,14 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.byte_bpe import PATTERN
+from turnout.llm.byte_bpe import PATTERN, token_arrays
 from turnout.llm.text_arrays import small_slices
 
 ROW_TOKENS = 2048
 #: Documents are packed together in blocks of about this many tokens, which bounds a task's memory.
 BLOCK_TOKENS = 4_000_000
+#: The tokenizer library runs out of stack on very long white space, so texts with that much go another way.
+_LONG_SPACE = re.compile(r"\s{20000}")
 
 
 class FreeRoom:
@@ -116,7 +119,9 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], row_tokens: int = R
         pieces, held = [], 0
         for rows in small_slices(batches):
             for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-                ids = np.array(encoding.encode_ordinary(text or ""), width)
+                text = text or ""
+                ids = (token_arrays([text], shared.value)[0].astype(width) if _LONG_SPACE.search(text)
+                       else np.array(encoding.encode_ordinary(text), width))
                 pieces += [(doc_id, at, ids[at:at + row_tokens]) for at in range(0, len(ids), row_tokens)]
                 held += len(ids)
             if held >= block_tokens:

@@ -2,7 +2,7 @@
 
 Text that repeats itself compresses far below the usual ratio; random strings,
 encoded data and keyboard noise compress far above it.  The usual ratio falls
-with length, so each length has limits of its own.  The whole document is
+with length, so the limits fall with it.  The whole document is
 compressed once and its chunks of a fixed size once more, because a long clean
 document can hide a long run of one of the two.  A few neighbouring bad chunks are
 such a run, however long the rest is.
@@ -10,7 +10,9 @@ such a run, however long the rest is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,12 @@ from turnout.llm.text_arrays import TextBuffer, mix, small_slices, windows
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 CHUNK_BYTES = 4096
-#: Up to this many bytes: the lowest and the highest accepted compressed share.
+#: At this many bytes: the lowest and the highest accepted compressed share.  Between two
+#: lengths the limits follow the logarithm of the length.  The lowest ones lie 0.01 below
+#: what documents of good quality reach; the highest leave room for other scripts.
 RATIO_BANDS = (
-    (128, 0.50, 2.00), (512, 0.40, 0.95), (2048, 0.34, 0.80), (8192, 0.28, 0.72), (None, 0.22, 0.68))
+    (16, 0.60, 2.50), (128, 0.60, 1.10), (256, 0.59, 0.85), (512, 0.53, 0.78), (1024, 0.495, 0.70), (2048, 0.455, 0.64),
+    (4096, 0.44, 0.60), (8192, 0.415, 0.57), (16384, 0.40, 0.56), (131072, 0.36, 0.55), (1048576, 0.30, 0.55))
 #: A document fails if chunks outside their band hold more than this share of its bytes,
 MAX_BAD_CHUNKS = 0.2
 #: or if neighbouring ones hold more bytes than this many full chunks.
@@ -43,8 +48,12 @@ _MEASURES = pa.schema([
     ("band_failed", pa.bool_())])
 
 
-def _band(size: int, bands) -> tuple[float, float]:
-    return next((low, high) for most, low, high in bands if most is None or size <= most)
+@lru_cache(1 << 16)
+def ratio_limits(size: int, bands: tuple[tuple[int, float, float], ...] = RATIO_BANDS) -> tuple[float, float]:
+    """Lowest and highest accepted compressed share of a text of ``size`` bytes."""
+    sizes, low, high = zip(*bands)
+    at, places = math.log2(size), np.log2(sizes)
+    return float(np.interp(at, places, low)), float(np.interp(at, places, high))
 
 
 def _repeats(hashes: np.ndarray) -> np.ndarray:
@@ -88,13 +97,13 @@ def compression_measures(text: bytes, packer: zstandard.ZstdCompressor, chunk_by
     if not text:
         return 1.0, 0, 0, False
     ratio = len(packer.compress(text)) / len(text)
-    low, high = _band(len(text), bands)
+    low, high = ratio_limits(len(text), bands)
     chunks = bad = bad_bytes = run = longest = 0
     if len(text) > chunk_bytes:
         view = memoryview(text)
         for at in range(0, len(text), chunk_bytes):
             chunk = view[at:at + chunk_bytes]
-            chunk_low, chunk_high = _band(len(chunk), bands)
+            chunk_low, chunk_high = ratio_limits(len(chunk), bands)
             outside = not chunk_low <= len(packer.compress(chunk)) / len(chunk) <= chunk_high
             chunks += 1
             bad += outside
