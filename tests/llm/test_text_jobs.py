@@ -201,6 +201,34 @@ def test_copies_with_most_phrases_broken_are_found(spark):
     assert {r.doc_id: (r.item_id, r.score) for r in found} == {0: (0, 0.7), 1: (1, 1.0)} | {i: (1, 0.7) for i in range(2, 102)}
 
 
+def test_leaks_equal_an_alignment_of_all_pairs(spark):
+    rng = random.Random(14)
+    items = [words(rng, rng.choice((3, 4, 9, 30)), 60) for _ in range(25)] + ["w1", "w1 w2"]
+    texts = [words(rng, 150, 60) for _ in range(20)]
+    for item in items[:25]:
+        found = item.split()
+        third = [f"new{i}" if i % 3 == 2 else word for i, word in enumerate(found)]
+        between = [part for i, word in enumerate(found) for part in (word, f"add{i}")]
+        mixed = [word for word in found if rng.random() > 0.1 for word in ([word] if rng.random() > 0.2 else ["x", word])]
+        texts += [f"{words(rng, 20, 60)} {' '.join(copy)} {words(rng, 20, 60)}" for copy in (third, between, mixed)]
+    texts += ["w1 " * 500, "w1", None]
+
+    def plain_score(text, item):
+        above, best = [0] * (len(text) + 1), 0
+        for word in item:
+            row = [0]
+            for i, other in enumerate(text):
+                row.append(max(0, above[i] + (2 if word == other else -1), above[i + 1] - 1, row[i] - 1))
+            above, best = row, max(best, *row)
+        return best / (2 * len(item))
+
+    scores = {(i, j): plain_score(text.split(), item.split()) for i, text in enumerate(texts) if text
+              for j, item in enumerate(items[:25])}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in got} == {pair: score for pair, score in scores.items() if score >= 0.5}
+
+
 def test_copies_in_capitals_are_found_in_any_script(spark):
     # Made-up word lists, not quotations.
     items = ["été forêt élève à côté déjà très fâché où naïf hôtel même",
@@ -326,6 +354,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert spark.sql(f"select luhn_check('{card.replace(' ', '')}') and date'{day}' is not null").first()[0]
 
 
+def test_numbers_stay_linked_however_they_are_written(spark):
+    # Made-up numbers with right check digits; the last account has wrong ones.
+    groups = [["4539 1488 0343 6467", "4539148803436467", "4539-1488-0343-6467"],
+              ["+1 (743) 555-3824", "743-555-3824", "+1 743.555.3824", "+17435553824"],
+              ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"], ["DE88 3704 0044 0532 0130 00"]]
+    values = [value for group in groups for value in group]
+    docs = table(spark, [f"see {value}." for value in values], personal=values, row=values)
+    new = [r.text[4:-1] for r in pseudonyms.replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    assert all(re.sub(r"\w", "0", a) == re.sub(r"\w", "0", b) for a, b in zip(values, new))
+    bare = [re.sub(r"^\+1|\W", "", value) for value in new]
+    assert len(set(bare[:3])) == len(set(bare[3:7])) == len(set(bare[7:9])) == 1
+    assert all(a != b for a, b in zip(values[:9], new)) and new[9] == values[9]
+    assert int("".join(str(int(c, 36)) for c in bare[7][4:] + bare[7][:4])) % 97 == 1
+
+
 def test_addresses_and_dates_are_permuted_one_to_one(spark):
     pairs = spark.range(0, 319 * 229, 1, 4).select(
         pseudonyms.permute_pair(F.floor(F.col("id") / 229), F.col("id") % 229, (319, 229), F.lit("k")).alias("p"))

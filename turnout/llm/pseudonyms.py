@@ -1,11 +1,12 @@
 """Replace personal data by keyed pseudonyms of the same format.
 
-Card numbers, phone numbers, IP addresses, dates, e-mail addresses and quoted
-secrets are found by pattern and checked: a card number must have a right check
-digit, an address four bytes, a date must exist.  A Feistel network with a secret
-key then permutes each value within its format.  The same value gets the same
-pseudonym in every document, so links between documents stay, and the result is
-again a valid card number, address or date.
+Card numbers, bank accounts (IBAN), phone numbers, IP addresses, dates, e-mail
+addresses and quoted secrets are found by pattern and checked: card numbers and
+accounts must have right check digits, an address four bytes, a date must exist.  A
+Feistel network with a secret key then permutes each value within its format.  Only
+the bare digits and letters take part, and separators return to their places, so the
+same number gets the same pseudonym however it is written.  Links between documents
+stay, and the result is again a valid card number, account, address or date.
 
 Everything is a column expression; texts without a digit or an ``@`` pass through.
 """
@@ -22,7 +23,10 @@ ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PERSONAL = "|".join((EMAIL, SECRET, ADDRESS, DATE, CARD, PHONE))
+ACCOUNT = r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+PERSONAL = "|".join((EMAIL, SECRET, ADDRESS, DATE, ACCOUNT, CARD, PHONE))
+#: Country calling codes at the beginning of an international number.
+CALLING_CODE = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: 1900-01-01 to 2099-12-31 has 319 x 229 days.
 _FIRST_DAY, _DAYS = "1900-01-01", (319, 229)
 
@@ -72,6 +76,26 @@ def permute_characters(value: Column, key: Column) -> Column:
         F.sequence(F.lit(0), F.lit(ROUNDS - 1)), F.struct(chars.alias("chars")), turn)["chars"], "")
 
 
+def write_like(value: Column, bare: Column) -> Column:
+    """``bare``, letters and digits alone, with the separators of ``value`` between them."""
+    def place(i: Column) -> Column:
+        char = F.substr(value, i, F.lit(1))
+        used = F.length(F.regexp_replace(F.substr(value, F.lit(1), i), "[^0-9A-Za-z]", ""))
+        return F.when(char.rlike("[0-9A-Za-z]"), F.substr(bare, used, F.lit(1))).otherwise(char)
+
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), place), "")
+
+
+def account_remainder(account: Column) -> Column:
+    """Remainder by 97 of a bare account number: 1 if its check digits are right."""
+    turned = F.concat(F.substr(account, F.lit(5)), F.substr(account, F.lit(1), F.lit(4)))
+    return F.aggregate(
+        F.sequence(F.lit(1), F.length(turned)), F.lit(0),
+        lambda rest, i: F.when(F.substr(turned, i, F.lit(1)).between("0", "9"),
+                               (rest * 10 + F.ascii(F.substr(turned, i, F.lit(1))) - 48) % 97)
+        .otherwise((rest * 100 + F.ascii(F.substr(turned, i, F.lit(1))) - 55) % 97))
+
+
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one value that ``PERSONAL`` matches, or the value itself if
     it fails its check."""
@@ -96,17 +120,25 @@ def pseudonym(value: Column, key: Column) -> Column:
                        lambda pair: F.date_add(F.lit(_FIRST_DAY).cast("date"), (
                            pair["left"] * _DAYS[1] + pair["right"]).cast("int")).cast("string"))[0]
 
-    body = permute_characters(F.substr(value, F.lit(1), F.length(value) - 1), key)
-    card = F.transform(F.array(body), lambda body: F.concat(body, F.filter(
+    body = permute_characters(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
+    card = F.transform(F.array(body), lambda body: write_like(value, F.concat(body, F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string")),
-        lambda d: F.call_function("luhn_check", F.concat(F.regexp_replace(body, "[^0-9]", ""), d)))[0]))[0]
+        lambda d: F.call_function("luhn_check", F.concat(body, d)))[0])))[0]
+
+    country = F.when(value.startswith("+"), F.regexp_extract(digits, CALLING_CODE, 0)).otherwise("")
+    phone = F.transform(F.array(F.concat(country, permute_characters(F.substr(digits, F.length(country) + 1), key))),
+                        lambda bare: write_like(value, bare))[0]
 
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
-    phone = F.concat(country, permute_characters(F.substr(value, F.length(country) + 1), key))
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    unchecked = F.concat(F.substr(plain, F.lit(1), F.lit(2)), F.lit("00"), permute_characters(F.substr(plain, F.lit(5)), key))
+    account = F.transform(F.array(unchecked), lambda bare: write_like(value, F.concat(
+        F.substr(bare, F.lit(1), F.lit(2)), F.lpad((98 - account_remainder(bare)).cast("string"), 2, "0"),
+        F.substr(bare, F.lit(5)))))[0]
 
     return (F.when(at > 0, email).when(quote > 0, secret)
             .when(whole(ADDRESS), F.when(F.greatest(*octet) < 256, address).otherwise(value))
             .when(whole(DATE), F.when(day.isNotNull(), date).otherwise(value))
+            .when(whole(ACCOUNT), F.when(account_remainder(plain) == 1, account).otherwise(value))
             .when(whole(CARD) & F.call_function("luhn_check", digits), card)
             .when(whole(PHONE), phone).otherwise(value))
 
@@ -124,10 +156,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     new = F.transform(found, lambda value: pseudonym(value, secret))
     changed = F.when(F.col("text").rlike("[0-9@\"]"), F.struct(
         F.split("text", PERSONAL).alias("between"), found.alias("old"), new.alias("new")))
-    rows = docs.select(*names, changed.alias("_personal"))
+    rows = docs.select(F.struct(*names).alias("row"), changed.alias("personal"))
     text = F.array_join(F.flatten(F.zip_with(
-        "_personal.between", "_personal.new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    count = F.size(F.filter(F.zip_with("_personal.old", "_personal.new", lambda a, b: a != b), lambda x: x))
+        "personal.between", "personal.new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    count = F.size(F.filter(F.zip_with("personal.old", "personal.new", lambda a, b: a != b), lambda x: x))
     return rows.select(
-        *(F.coalesce(text, "text").alias(name) if name == "text" else F.col(name) for name in names),
-        F.when(F.col("_personal").isNull(), 0).otherwise(count).cast("long").alias("n_replaced"))
+        *(F.coalesce(text, "row.text").alias(name) if name == "text" else F.col("row").getField(name).alias(name)
+          for name in names),
+        F.when(F.col("personal").isNull(), 0).otherwise(count).cast("long").alias("n_replaced"))
