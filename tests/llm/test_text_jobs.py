@@ -81,6 +81,26 @@ def test_good_documents_stay_whatever_their_id(spark):
     assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, good), (1, good + " a")])
 
 
+def test_all_stages_on_rows_without_ids(spark, tmp_path):
+    """Made-up prose: good texts, copies, a leak and a long repeated passage, some without an id."""
+    rng = random.Random(15)
+    stock = ["".join(rng.choice("aeiou" if i % 2 else "lmnrst") for i in range(rng.randint(2, 9))) for _ in range(3000)]
+    first, second, third, item, passage = (" ".join(rng.choices(stock, k=n)) for n in (120, 120, 120, 30, 60))
+    rows = [(1, first), (None, first + " more"), (None, second), (None, second + " more"), (None, f"{third} {item}"),
+            (None, None), (2, f"{passage}\n{third}"), (3, f"{passage}\n{' '.join(rng.choices(stock, k=90))}"), (4, "short")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs, left = spark.read.parquet(f"{tmp_path}/documents.parquet"), []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text"]
+        left.append(docs.count())
+    assert left == [7, 7, 5, 4]
+    kept = {(r.doc_id, r.text) for r in docs.collect()}
+    assert {doc_id for doc_id, _ in kept} == {None, 1, 2, 3} and (3, rows[7][1].split("\n")[1]) in kept
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 4
+
+
 def test_url_rules_and_terms(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     urls = {"https://a.EXAMPLE.com/en/1?x": ("a.example.com", "/en/1", "example.com/en/", "block"),
