@@ -115,6 +115,17 @@ def test_url_rules_and_terms(spark):
     assert got == dict(enumerate(urls.values()))
 
 
+def test_everyday_words_do_not_block_urls(spark):
+    # Made-up addresses.
+    harmless = ["/farm/free-range-eggs", "/track/how-to-win", "?click=1&track=2", "/en/buy-bread-online", "/essex/adults",
+                "/gratis/geld-sparen", "/sale?offer=1", "/news/gambling-law", "/musique-gratuit/argent", ""]
+    unwanted = ["/cheap-pills", "/gratis/sportwetten", "/FREE-BETS", "/pr%C3%A9stamos-f%C3%A1cil", "/nude/dating", "/tragaperras"]
+    pages = spark.createDataFrame(list(enumerate(f"http://a.org{end}" for end in harmless + unwanted)), "page_id long, url string")
+    got = [r.verdict for r in url_filter.judge_urls(pages, {}).orderBy("page_id").collect()]
+    assert got == ["allow"] * len(harmless) + ["block"] * len(unwanted)
+    assert url_filter.judge_urls(pages.limit(0), {}).count() == 0
+
+
 def test_encoding_equals_the_tokenizer_library_and_decodes(spark, ranks):
     rng = random.Random(3)
     odd = "ab  \n\t\r\x0b\x1c\x85\xa0　​'sdt1²Ⅷ漢🙂́ß!?-_"
