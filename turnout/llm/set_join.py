@@ -357,7 +357,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     # Such documents go by a hash of their text above 2^62.
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(2 ** 62 - 1).bitwiseOR(2 ** 62))
     groups = similar_documents(docs.select(key.alias("doc_id"), "text"), shingle_words, min_percent)
-    extra = groups.where("doc_id != component_id").select(F.col("doc_id").alias("linked"))
+    extra = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("linked")), "linked-documents")
     kept = docs.join(extra, key == extra["linked"], "left_anti").select(docs.columns)
     unnamed = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     return kept.where(~unnamed).unionByName(kept.where(unnamed).dropDuplicates(["text"]))
