@@ -413,3 +413,16 @@ def test_empty_tables_give_empty_results(spark, ranks):
                    decontamination.find_leaks(none, items), pseudonyms.replace_personal_data(none, "k"),
                    language_id.predict_language(none, language_id.fit_language_filter(none.withColumn("lang", F.lit("a"))))):
         assert result.count() == 0
+
+
+def test_texts_outside_families_are_not_shuffled(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    members = spark.range(0, 5000, 500).withColumnRenamed("id", "doc_id")
+    moved = {row.doc_id for row in set_join._marked(docs, members).collect()}
+    assert moved >= set(range(0, 5000, 500)) and len(moved) < 20
+
+
+def test_a_set_sends_no_more_keys_than_a_link_needs():
+    # Linked sets of 1000 shingles differ in at most 176, so 177 keys for each of the two size classes it reaches.
+    keys, _ = set_join.bucket_keys([np.arange(1000, dtype=np.uint64)], 85)
+    assert 0 < len(keys) <= 2 * 177
