@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -19,6 +20,7 @@ from turnout.plans import stream_jobs as S
 from turnout.sources import archive
 from turnout.streaming import metrics as MX
 from turnout.streaming import windows as W
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 
@@ -411,3 +413,23 @@ def test_feed_union_lists_every_record(spark, sf001):
     assert {row: n for row, n in got.items() if row[0] != "open_events"} == want
     assert sorted((row[1], row[4]) for row in got if row[0] == "open_events") == sorted(
         (record, (event or {}).get("event_id")) for record, event in zip(events["record_id"], events["event"]))
+
+
+def test_windows_are_counted_without_moving_each_window(spark):
+    """Made-up panes: gaps, ties, missing names and neighbours across the borders of stretches."""
+    rng = random.Random(3)
+    totals = Counter()
+    for _ in range(600):
+        event = rng.choice([None, "a", "b", "c", "d", "é", "f", "g"])
+        totals[rng.choice([0, 3000, 9000]) + rng.randrange(900), event, rng.choice([None, "x", "y"])] += rng.randint(1, 3)
+    want = Counter()
+    for (pane, event, name), n in totals.items():
+        for start in range(pane - 299, pane + 1):
+            want[start, event, name] += n
+    panes = spark.createDataFrame([(*key, n) for key, n in totals.items()], "pane long, event_id string, event_name string, n long")
+    windowed = MX.windowed_event_yes(panes)
+    rows = windowed.select(F.unix_seconds("window_start"), "event_id", "event_name", "yes").collect()
+    assert len(rows) == len(want) and {tuple(row[:3]): row[3] for row in rows} == want
+    # Windows are written out after the last shuffle, not before it.
+    plan = windowed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("sequence(start") < plan.index("Window [")
