@@ -415,7 +415,7 @@ def test_feed_union_lists_every_record(spark, sf001):
         (record, (event or {}).get("event_id")) for record, event in zip(events["record_id"], events["event"]))
 
 
-def test_windows_are_counted_without_moving_each_window(spark):
+def test_windows_are_counted_and_ranked_without_moving_each_window(spark):
     """Made-up panes: gaps, ties, missing names and neighbours across the borders of stretches."""
     rng = random.Random(3)
     totals = Counter()
@@ -430,6 +430,8 @@ def test_windows_are_counted_without_moving_each_window(spark):
     windowed = MX.windowed_event_yes(panes)
     rows = windowed.select(F.unix_seconds("window_start"), "event_id", "event_name", "yes").collect()
     assert len(rows) == len(want) and {tuple(row[:3]): row[3] for row in rows} == want
+    ranked = MX.trending_of_panes(panes)
+    assert Counter(ranked.collect()) == Counter(MX.trending_events(windowed).collect())
     # Windows are written out after the last shuffle, not before it.
     plan = windowed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("sequence(start") < plan.index("Window [")
