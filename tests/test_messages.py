@@ -435,3 +435,20 @@ def test_windows_are_counted_and_ranked_without_moving_each_window(spark):
     # Windows are written out after the last shuffle, not before it.
     plan = windowed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("sequence(start") < plan.index("Window [")
+
+
+def test_landing_spreads_the_text_of_one_file(spark, tmp_path, monkeypatch):
+    """Made-up messages, all in one file, are landed by several tasks."""
+    rows = spark.range(4000).selectExpr("'rsvps' as topic", "0 as kafka_partition", "id as kafka_offset",
+                                        "timestamp_seconds(id) as arrival", "concat('{\"a\": \"', sha2(string(id), 512), '\"}') as value")
+    names = [field.name for field in schema.MESSAGE]
+    rows.select(*(F.col(name).cast(schema.MESSAGE[name].dataType) for name in names)).coalesce(1).write.parquet(str(tmp_path / "feed_messages.parquet"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        landed = S.archive_landing(spark, str(tmp_path))
+    finally:
+        spark.conf.set(size, before)
+    assert landed.count() == 4000
+    assert len(landed.inputFiles()) > 1
