@@ -44,7 +44,10 @@ def test_threads_with_missing_parents_loops_and_a_long_chain(spark):
     rows = [(comment, 5, parent) for comment, parent in parents.items()] + [(7, 1, 8), (9, None, 99)] + [(3, 5, parents[3])] * 2
     given = spark.createDataFrame(rows, "id long, mtime long, in_reply_to long")
     raw = spark.createDataFrame([], schema.ARCHIVE).unionByName(given, allowMissingColumns=True)
-    assert {tuple(row) for row in threads.comment_threads(raw).collect()} == plain_threads(parents)
+    found = threads.comment_threads(raw)
+    assert {tuple(row) for row in found.collect()} == plain_threads(parents)
+    # Tables as large as the comments don't pass through Spark's driver.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_threads_of_the_archive(spark, sf001):
