@@ -10,6 +10,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from turnout.operators import classifier, clustering, similarity, tags
@@ -76,6 +77,15 @@ def test_blocked_pairs_equal_unblocked(spark, sf001):
     assert plain == blocked
 
 
+def test_shared_tags_come_in_small_batches():
+    rng = random.Random(2)
+    sets = [rng.sample("abcdefghij", rng.randint(0, 5)) + ["all"] for _ in range(900)]
+    batches = list(similarity.shared_tags(pa.array(sets), pa.array(sets[:700])))
+    assert len(batches) > 1 and max(len(row) for row, _, _ in batches) <= similarity.BATCH
+    got = {(i, j): n for batch in batches for i, j, n in zip(*(part.tolist() for part in batch))}
+    assert got == {(i, j): len(set(a) & set(b)) for i, a in enumerate(sets) for j, b in enumerate(sets[:700])}
+
+
 def test_near_duplicates_exact(spark, sf001, brute):
     _, sets = brute
     want = {(i, j) for i, j in combinations(range(len(sets)), 2)

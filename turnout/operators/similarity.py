@@ -1,26 +1,33 @@
 """Pairwise overlap of tag sets: Jaccard pairs, other distances, the dense
 condensed vector of the modelling sample and near-duplicate search.
 
-Pairs come from a self-join of the posting lists (tag -> lists holding it),
-so only lists that share a tag are ever compared.  A pair sharing several
-tags is generated once per shared tag and kept only at the smallest one,
-which makes the output duplicate-free without a grouped de-duplication.
-
-A popular tag (one list in three may carry it) would put a quadratic join in
-a single task.  Postings of such a tag are split into blocks of at most
-``block_rows`` lists, and every pair of blocks is joined as its own task
-(upper triangle of the block grid), so the work of one hot tag spreads over
-many tasks.  The block count of a tag comes from its exact frequency.
+Lists are dealt into blocks of about ``block_rows``, and each two blocks are compared by a
+task of their own.  It looks up the tags of one block in the posting lists (tag -> lists
+holding it) of the other, so only lists that share a tag are ever compared, and counts
+the common tags of each pair.  A popular tag costs no task more than one block's worth of
+lists, and the pairs leave the task in small batches.
+
+Near duplicates and other searches that join few tokens use ``co_occurring``.  Postings of a
+popular token are split into blocks there too, and every pair of blocks is joined as its own
+task (upper triangle of the block grid).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.tags import tag_sets
 
 BLOCK_ROWS = 4096
+#: Common tags that are counted at once, in some ten megabytes.
+BATCH = 1 << 18
 
 
 def co_occurring(postings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -50,18 +57,70 @@ def co_occurring(postings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
                     F.when(F.col("a") < F.col("b"), F.col("tags_b")).otherwise(F.col("tags_a")).alias("tags_b")))
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    return sets.select("id", "tags", F.explode("tags").alias("token"))
+def dealt(pairs: DataFrame, n: int) -> DataFrame:
+    """``n`` rows of two blocks each, spread over tasks that hold a few of them at most."""
+    return pairs.repartition(max(1, min(n, max(4 * pairs.sparkSession.sparkContext.defaultParallelism, n // 16))))
+
+
+def shared_tags(rows: pa.ListArray, columns: pa.ListArray, starts: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """``row, column, common`` of the tag sets that share a tag, by row and column, in batches.
+    A batch ends before one of the rows ``starts`` (default: any)."""
+    held = columns.flatten()
+    names = pc.unique(held)
+    code = pc.index_in(held, names).to_numpy(zero_copy_only=False)
+    lists = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy(zero_copy_only=False))[np.argsort(code, kind="stable")]
+    uses = np.bincount(code, minlength=len(names))
+    first = np.cumsum(uses) - uses
+    found = pc.index_in(rows.flatten(), names)
+    known = found.is_valid().to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy(zero_copy_only=False))[known]
+    tag = found.drop_null().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(uses[tag])
+    cuts = np.searchsorted(row, np.arange(len(rows)) if starts is None else starts)
+    cuts = np.append(cuts, len(row))
+    before = np.concatenate([[0], ends])
+    at = 0
+    while at < len(row):
+        later = cuts[np.searchsorted(cuts, at, "right"):]
+        end = later[max(0, np.searchsorted(before[later], before[at] + BATCH, "right") - 1)]
+        n = uses[tag[at:end]]
+        place = np.arange(n.sum()) + np.repeat(first[tag[at:end]] - (np.cumsum(n) - n), n)
+        key = np.repeat(row[at:end] * len(columns), n) + lists[place]
+        key.sort()
+        new = np.flatnonzero(np.diff(key, prepend=-1))
+        yield *np.divmod(key[new], len(columns)), np.diff(new, append=len(key))
+        at = end
 
 
 def overlap_pairs(sets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pairs ``a < b`` of tag sets sharing a tag, with ``common`` and ``union_size``."""
-    pairs = co_occurring(_postings(sets), block_rows)
-    shared = F.array_intersect("tags_a", "tags_b")
-    return (pairs.where(F.col("token") == F.array_min(shared))
-            .select("a", "b", F.size(shared).cast("long").alias("common"),
-                    (F.size("tags_a") + F.size("tags_b") - F.size(shared)).cast("long").alias("union_size"),
-                    F.size("tags_a").cast("long").alias("size_a"), F.size("tags_b").cast("long").alias("size_b")))
+    n = math.ceil(sets.count() / block_rows) or 1
+    blocks = (sets.where(F.size("tags") > 0).groupBy(F.pmod(F.xxhash64("id"), F.lit(n)).alias("block"))
+              .agg(F.collect_list(F.struct("id", "tags")).alias("lists")))
+    pairs = blocks.select(F.col("block").alias("lo"), F.col("lists").alias("left")).join(
+        blocks.select(F.col("block").alias("hi"), F.col("lists").alias("right")), F.col("lo") <= F.col("hi"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                left, right = (batch[side].slice(at, 1).flatten() for side in ("left", "right"))
+                ids, others = (side.field("id").to_numpy(zero_copy_only=False) for side in (left, right))
+                tags, other_tags = left.field("tags"), right.field("tags")
+                sizes, other_sizes = (side.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64) for side in (tags, other_tags))
+                alone = batch["lo"][at] == batch["hi"][at]
+                for i, j, common in shared_tags(tags, other_tags):
+                    if alone:  # both orders of a pair meet inside a block
+                        keep = ids[i] < others[j]
+                        i, j, common = i[keep], j[keep], common[keep]
+                    a, b, size_a, size_b = ids[i], others[j], sizes[i], other_sizes[j]
+                    turned = a > b
+                    yield pa.RecordBatch.from_pydict({
+                        "a": np.where(turned, b, a), "b": np.where(turned, a, b), "common": common,
+                        "union_size": size_a + size_b - common,
+                        "size_a": np.where(turned, size_b, size_a), "size_b": np.where(turned, size_a, size_b)})
+
+    return dealt(pairs, n * (n + 1) // 2).mapInArrow(
+        compare, "a long, b long, common long, union_size long, size_a long, size_b long")
 
 
 def jaccard_distance(common: Column, union: Column) -> Column:
