@@ -97,3 +97,13 @@ def test_factors_are_the_same_in_any_blocks(spark):
         x[doc, one[2].index(term)] = weight
     loss = ((x - w @ one[1]) ** 2).sum() / 2 + 0.05 * (w.sum() + one[1].sum()) + 0.025 * ((w ** 2).sum() + (one[1] ** 2).sum())
     assert loss <= one[3][-1] + 1e-9 and loss >= 0.9 * one[3][-1]
+
+
+def test_documents_are_stored_one_by_one(spark, monkeypatch):
+    # Rows of many documents would reach a task's Python in one piece, whatever their number.
+    stored = []
+    kept = topics.written
+    monkeypatch.setattr(topics, "written", lambda rows, name: stored.append(kept(rows, name)) or stored[-1])
+    weights = spark.createDataFrame([(doc, f"t{doc % 5 + i}", 0.5) for doc in range(50) for i in range(3)], "id long, term string, weight double")
+    topics.nmf(weights, k=2, max_iter=2)
+    assert [rows.count() for rows in stored] == [50]

@@ -4,9 +4,9 @@ non-negative matrix factorisation, top words and topic assignment.
 TF-IDF is plain DataFrame work (tokenise, count, join the capped vocabulary).
 
 The factorisation X ~ W H never stores the document factors W while it runs.  For a given
-H, the best row of W depends on its own document alone.  So X is cut into sparse blocks and
-written once; every pass reads them, solves for W block by block and returns only the two
-small products that H needs.  H itself (at most 10 x 1000 by default) is solved on the
+H, the best row of W depends on its own document alone.  So X is written once, one sparse row
+per document; every pass reads it, solves for W a block of documents at a time and returns only
+the two small products that H needs.  H itself (at most 10 x 1000 by default) is solved on the
 driver.
 """
 
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,23 +75,23 @@ def tfidf(docs: DataFrame, stop_words: list[str] | None = None, min_df: int = MI
             .where(F.col("weight") > 0))
 
 
-def _blocks(weights: DataFrame, index: DataFrame, block_docs: int) -> DataFrame:
-    """The TF-IDF table in blocks of documents: ``block``, the ids, where each document's
-    entries end, and the columns and weights of all entries."""
+def _entries(weights: DataFrame, index: DataFrame) -> DataFrame:
+    """The TF-IDF table by document: its ``id`` and the ``columns`` and ``weights`` of its entries."""
     # The term index has at most max_features rows.
     docs = (weights.join(F.broadcast(index), "term").groupBy("id")
             .agg(F.array_sort(F.collect_list(F.struct("j", "weight"))).alias("x")))
+    return written(docs.select("id", F.col("x.j").alias("columns"), F.col("x.weight").alias("weights")), "tfidf-entries")
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs in batches:
-            for at in range(0, len(docs), block_docs):
-                rows = docs.iloc[at:at + block_docs]
-                entries = [entry for x in rows["x"] for entry in x]
-                yield pd.DataFrame({"ids": [rows["id"].tolist()], "ends": [np.cumsum(rows["x"].str.len()).tolist()],
-                                    "columns": [[e["j"] for e in entries]], "weights": [[e["weight"] for e in entries]]})
 
-    return written(docs.mapInPandas(pack, "ids array<long>, ends array<long>, columns array<int>, weights array<double>"),
-                   "tfidf-blocks")
+def _blocks(batches: Iterator[pa.RecordBatch], block_docs: int) -> Iterator[dict[str, np.ndarray]]:
+    """Up to ``block_docs`` documents at a time: the ids, where each document's entries end, and
+    the columns and weights of all entries."""
+    for batch in batches:
+        for at in range(0, len(batch), block_docs):
+            docs = batch.slice(at, block_docs)
+            yield {"ids": docs["id"].to_numpy(zero_copy_only=False),
+                   "ends": np.cumsum(docs["columns"].value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))} | {
+                       name: docs[name].flatten().to_numpy(zero_copy_only=False) for name in ("columns", "weights")}
 
 
 def best_factor(targets: np.ndarray, gram: np.ndarray, l1: float, l2: float, start: np.ndarray | None = None,
@@ -113,11 +114,11 @@ def best_factor(targets: np.ndarray, gram: np.ndarray, l1: float, l2: float, sta
     return factor
 
 
-def _solved(block: pd.Series, h: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _solved(block: dict[str, np.ndarray], h: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's document factors, its products with H and the document of each entry."""
-    ends, columns = np.asarray(block["ends"]), np.asarray(block["columns"])
+    ends, columns = block["ends"], block["columns"]
     starts = np.concatenate([[0], ends[:-1]])
-    targets = np.add.reduceat(np.asarray(block["weights"])[:, None] * h.T[columns], starts, axis=0)
+    targets = np.add.reduceat(block["weights"][:, None] * h.T[columns], starts, axis=0)
     return best_factor(targets, h @ h.T, l1, l2), targets, np.repeat(np.arange(len(ends)), ends - starts)
 
 
@@ -134,25 +135,24 @@ def nmf(weights: DataFrame, k: int = TOPICS, alpha: float = 0.1, l1_ratio: float
     terms = [r["term"] for r in weights.select("term").distinct().orderBy("term").collect()]
     index = spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, j int")
     v = len(terms)
-    blocks = _blocks(weights, index, block_docs)
+    docs = _entries(weights, index)
     h = np.random.default_rng(seed).random((k, v)) / max(1, v) ** 0.5
     history = []
 
-    def statistics(batches: Iterator[pd.DataFrame], h: np.ndarray) -> Iterator[pd.DataFrame]:
+    def statistics(batches: Iterator[pa.RecordBatch], h: np.ndarray) -> Iterator[pa.RecordBatch]:
         wtx, wtw, loss = np.zeros((k, v)), np.zeros((k, k)), 0.0
-        for batch in batches:
-            for _, block in batch.iterrows():
-                w, targets, doc = _solved(block, h, l1, l2)
-                entries = np.asarray(block["weights"])
-                for t in range(k):
-                    wtx[t] += np.bincount(np.asarray(block["columns"]), entries * w[doc, t], v)
-                own = w.T @ w
-                wtw += own
-                loss += 0.5 * (entries @ entries - 2 * (w * targets).sum() + (own * (h @ h.T)).sum()) + l1 * w.sum() + l2 / 2 * (w * w).sum()
-        yield pd.DataFrame({"place": np.arange(k * v + k * k + 1), "value": np.concatenate([wtx.ravel(), wtw.ravel(), [loss]])})
+        for block in _blocks(batches, block_docs):
+            w, targets, doc = _solved(block, h, l1, l2)
+            entries = block["weights"]
+            for t in range(k):
+                wtx[t] += np.bincount(block["columns"], entries * w[doc, t], v)
+            own = w.T @ w
+            wtw += own
+            loss += 0.5 * (entries @ entries - 2 * (w * targets).sum() + (own * (h @ h.T)).sum()) + l1 * w.sum() + l2 / 2 * (w * w).sum()
+        yield pa.RecordBatch.from_pydict({"place": np.arange(k * v + k * k + 1), "value": np.concatenate([wtx.ravel(), wtw.ravel(), [loss]])})
 
     for _ in range(max_iter if v else 0):
-        sums = (blocks.mapInPandas(lambda batches, h=h: statistics(batches, h), "place long, value double")
+        sums = (docs.mapInArrow(lambda batches, h=h: statistics(batches, h), "place long, value double")
                 .groupBy("place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")["value"].to_numpy())
         wtx, wtw, loss = sums[:k * v].reshape(k, v), sums[k * v:-1].reshape(k, k), sums[-1]
         history.append(loss + l1 * h.sum() + l2 / 2 * (h * h).sum())
@@ -160,12 +160,11 @@ def nmf(weights: DataFrame, k: int = TOPICS, alpha: float = 0.1, l1_ratio: float
             break
         h = best_factor(wtx.T, wtw, l1, l2, h.T).T
 
-    def factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, block in batch.iterrows():
-                yield pd.DataFrame({"id": block["ids"], "w": _solved(block, h, l1, l2)[0].tolist()})
+    def factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, block_docs):
+            yield pa.RecordBatch.from_pydict({"id": block["ids"], "w": _solved(block, h, l1, l2)[0].tolist()})
 
-    return blocks.mapInPandas(factors, "id long, w array<double>"), h, terms, history
+    return docs.mapInArrow(factors, "id long, w array<double>"), h, terms, history
 
 
 def topic_terms(h: np.ndarray, terms: list[str]) -> pd.DataFrame:
