@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from conftest import assert_same
@@ -48,3 +50,21 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_busy_members_bring_few_candidates(spark):
+    """Made-up members, of whom some attend nearly all groups, compared in blocks of any size."""
+    rng = random.Random(5)
+    groups = {member: set(rng.sample(range(80), 70 if member < 4 else rng.randint(1, 6))) for member in range(60)}
+    attended = spark.createDataFrame([(m, g) for m, own in groups.items() for g in own], "member_id long, group_id long")
+    members = {g: {m for m, own in groups.items() if g in own} for g in range(80)}
+    want = {}
+    for member, own in groups.items():
+        for group in own:
+            near = sorted((-len(members[group] & members[g]) / len(members[group] | members[g]), g)
+                          for g in range(80) if g not in own and members[group] & members[g])
+            want |= {(member, group, g): -similarity for similarity, g in near[:3]}
+    for block in (recommend.BLOCK_ATTENDANCES, 50):
+        got = {(r.member_id, r.because, r.group_id): r.similarity for r in recommend.candidates(attended, 3, block).collect()}
+        assert got.items() >= want.items()
+    assert {*recommend.candidates(attended, 3).select("member_id", "because", "group_id").collect()} == want.keys()

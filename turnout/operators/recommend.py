@@ -1,21 +1,32 @@
 """Recommend groups to members by the groups that their fellow members attend.
 
 Two groups are as similar as the share of their members that they have in common.  For a
-member, only the nearest neighbours of each attended group can be among the best ten:
-whatever stands before the tenth candidate in such a list is either attended itself or a
-better candidate.  So each attended group brings at most ten neighbours more than the member
-attends groups, even if a popular group is similar to nearly all others.
+member, only the first ten groups that they don't attend among those similar to an attended
+group can be among the best ten.  They are picked where the groups are compared, so neither
+the pairs of similar groups nor the long lists of popular groups are ever written out.
+
+Groups are dealt into blocks, and each two blocks are compared by a task of their own.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.operators import current
-from turnout.operators.similarity import co_occurring
+from turnout.operators.similarity import dealt
 
 GROUPS_PER_MEMBER = 10
+#: Attendances that a task looks groups up in.
+BLOCK_ATTENDANCES = 1 << 22
+#: Attendances that are counted at once.
+BATCH = 1 << 20
 
 
 def attendance(raw: DataFrame) -> DataFrame:
@@ -24,40 +35,85 @@ def attendance(raw: DataFrame) -> DataFrame:
     return answers.select("member_id", "group_id").distinct()
 
 
-def similar_groups(attended: DataFrame) -> DataFrame:
-    """``a, b, similarity`` of the groups with a member in common, ``a < b``.
+def _pick(members: np.ndarray, groups: pa.Array, others: pa.Array, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``member, row of others, similarity, row of groups`` for the first ``k`` of ``others`` that
+    the members of each group don't attend, by similarity and then by row.
 
-    The quotient of two whole numbers is rounded once, so equal shares stay equal and
-    different ones apart for groups of up to tens of millions of members.
+    ``members`` has the ids of all members in ``others``, sorted.  The quotient of two whole
+    numbers is rounded once, so equal shares stay equal and different ones apart for groups of
+    up to tens of millions of members.
     """
-    # A member of very many groups is joined in blocks.
-    nothing = F.array().cast("array<string>")
-    pairs = co_occurring(attended.select(F.col("member_id").alias("token"), F.col("group_id").alias("id"), nothing.alias("tags")))
-    common = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
-    sizes = attended.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
-    for side in ("a", "b"):
-        common = common.join(sizes.select(F.col("group_id").alias(side), F.col("size").alias(f"size_{side}")), side)
-    union = F.col("size_a") + F.col("size_b") - F.col("common")
-    return common.select("a", "b", (F.col("common") / union).alias("similarity"))
-
-
-def recommend_groups(raw: DataFrame, k: int = GROUPS_PER_MEMBER) -> DataFrame:
+    sizes = others.value_lengths().to_numpy(zero_copy_only=False)
+    code = np.searchsorted(members, others.flatten().to_numpy(zero_copy_only=False))
+    attended = np.repeat(np.arange(len(others)), sizes)[np.argsort(code, kind="stable")]
+    uses = np.bincount(code, minlength=len(members))
+    first = np.cumsum(uses) - uses
+
+    for row in range(len(groups)):
+        own = groups[row].values.to_numpy(zero_copy_only=False)
+        code = np.minimum(np.searchsorted(members, own), len(members) - 1)
+        n = np.where(members[code] == own, uses[code], 0)
+        # A group with very many members is looked up in parts.
+        cuts = np.flatnonzero(np.diff(np.cumsum(n + k) // BATCH, prepend=-1))
+        parts = [slice(*ends) for ends in zip(cuts, [*cuts[1:], len(own)])]
+
+        def places(part: slice) -> np.ndarray:
+            ends = np.cumsum(n[part])
+            return attended[np.arange(ends[-1]) + np.repeat(first[code[part]] - (ends - n[part]), n[part])]
+
+        common = sum(np.bincount(places(part), minlength=len(others)) for part in parts)
+        near = np.flatnonzero(common)
+        similarity = common[near] / (len(own) + sizes[near] - common[near])
+        order = np.argsort(-similarity, kind="stable")
+        near, similarity = near[order], similarity[order]
+        rank = np.empty(len(others), np.int64)
+        rank[near] = np.arange(len(near))
+        for part in parts:
+            # Among the first n + k similar groups, k at least are not attended.
+            width = n[part] + k
+            begin = np.cumsum(width) - width
+            place, room, start = rank[places(part)], np.repeat(width, n[part]), np.repeat(begin, n[part])
+            free = np.ones(width.sum(), bool)
+            free[(start + place)[place < room]] = False
+            free = np.flatnonzero(free)
+            member = np.repeat(np.arange(len(width)), width)[free]
+            place = free - begin[member]
+            keep = (np.arange(len(free)) - np.searchsorted(free, begin)[member] < k) & (place < len(near))
+            member, place = member[keep], place[keep]
+            yield own[part][member], near[place], similarity[place], np.full(len(place), row)
+
+
+def candidates(attended: DataFrame, k: int = GROUPS_PER_MEMBER, block_attendances: int = BLOCK_ATTENDANCES) -> DataFrame:
+    """``member_id, group_id, similarity, because`` with, for each attended group, the groups
+    most similar to it that the member doesn't attend: the first ``k`` of each block."""
+    n = math.ceil(attended.count() / block_attendances) or 1
+    rows = max(n, 2 * attended.sparkSession.sparkContext.defaultParallelism)
+    groups = attended.groupBy("group_id").agg(F.collect_list("member_id").alias("members"))
+
+    def blocks(name: str, number: int) -> DataFrame:
+        return (groups.groupBy(F.pmod(F.xxhash64("group_id"), F.lit(number)).alias("block"))
+                .agg(F.array_sort(F.collect_list(F.struct("group_id", "members"))).alias(name)).select(name))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                groups, others = (batch[side].slice(at, 1).flatten() for side in ("groups", "others"))
+                ids, other_ids = (side.field("group_id").to_numpy(zero_copy_only=False) for side in (groups, others))
+                held = others.field("members")
+                members = np.sort(pc.unique(held.flatten()).to_numpy(zero_copy_only=False))
+                for member, other, similarity, group in _pick(members, groups.field("members"), held, k):
+                    yield pa.RecordBatch.from_pydict({"member_id": member, "group_id": other_ids[other],
+                                                      "similarity": similarity, "because": ids[group]})
+
+    return dealt(blocks("groups", rows).crossJoin(blocks("others", n)), rows * n).mapInArrow(
+        compare, "member_id long, group_id long, similarity double, because long")
+
+
+def recommend_groups(raw: DataFrame, k: int = GROUPS_PER_MEMBER, block_attendances: int = BLOCK_ATTENDANCES) -> DataFrame:
     """Up to ``k`` groups for each member that they don't attend, by the greatest similarity to
     one that they do, which is named."""
-    attended = attendance(raw).checkpoint()
-    near = similar_groups(attended)
-    both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity"))
-    number = attended.groupBy("member_id").agg(F.count(F.lit(1)).alias("attends"))
-    most = number.agg(F.max("attends")).first()[0] or 0
-    nearest = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
-    neighbours = (both.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= most + k)
-                  .groupBy(F.col("a").alias("group_id"))
-                  .agg(F.array_sort(F.collect_list(F.struct("place", "b", "similarity"))).alias("near")))
-    found = (attended.join(number, "member_id").join(neighbours, "group_id")
-             .select("member_id", F.col("group_id").alias("because"), F.explode(F.slice("near", 1, F.col("attends").cast("int") + k)).alias("n"))
-             .select("member_id", F.col("n.b").alias("group_id"), F.struct("n.similarity", (-F.col("because")).alias("because")).alias("best"))
-             .groupBy("member_id", "group_id").agg(F.max("best").alias("best"))
-             .join(attended, ["member_id", "group_id"], "left_anti"))
+    found = (candidates(attendance(raw).checkpoint(), k, block_attendances)
+             .groupBy("member_id", "group_id").agg(F.max(F.struct("similarity", (-F.col("because")).alias("because"))).alias("best")))
     order = Window.partitionBy("member_id").orderBy(F.desc("best.similarity"), "group_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("member_id", "rank", "group_id", F.col("best.similarity").alias("score"),
