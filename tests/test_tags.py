@@ -7,7 +7,7 @@ import os
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pandas as pd
 import pyarrow as pa
@@ -282,6 +282,22 @@ def test_grid_search_equals_single_runs(spark):
         assert row.silhouette == score or math.isclose(row.silhouette, score, rel_tol=1e-9)
 
 
+def test_similarities_are_added_up_by_cluster(spark):
+    """Made-up lists in two clusterings, compared in blocks of any size."""
+    rng = random.Random(13)
+    sets = {i: set(rng.sample("abcdefghijkl", rng.randint(0, 4))) for i in range(50)}
+    clusters = {(setting, i): rng.randint(-1, 4) for setting in (0, 3) for i in sets}
+    want = Counter()
+    for (setting, i), (j, other) in product(clusters, sets.items()):
+        if i != j and sets[i] & other:
+            want[setting, i, clusters[setting, j]] += len(sets[i] & other) / len(sets[i] | other)
+    lists = spark.createDataFrame([(i, sorted(own)) for i, own in sets.items()], "id long, tags array<string>")
+    labels = spark.createDataFrame([(*key, cluster) for key, cluster in clusters.items()], "setting int, id long, cluster long")
+    for block_rows in (similarity.BLOCK_ROWS, 1):
+        got = {(r.setting, r.id, r.cb): r.ssum for r in similarity.cluster_similarity(lists, labels, block_rows).collect()}
+        assert got.keys() == want.keys() and all(math.isclose(got[key], want[key]) for key in want)
+
+
 def test_modelling_rows_and_profile(spark, sf001):
     archive = pd.read_parquet(os.path.join(sf001, "rsvp_archive.parquet"), columns=["event", "group", "response"])
     want = Counter()

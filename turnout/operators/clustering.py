@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.operators.graph import connected_components
+from turnout.operators.similarity import cluster_similarity
+from turnout.operators.tags import tag_sets
 
 EPS = 0.7
 MIN_SAMPLES = 6
@@ -95,10 +97,21 @@ def silhouettes(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     sim = pairs.select("a", "b", (F.col("common") / F.col("union_size")).alias("s"))
     both = sim.unionByName(sim.select(F.col("b").alias("a"), F.col("a").alias("b"), "s"))
     lab = labels.select("setting", "id", "cluster")
-    sizes = lab.groupBy("setting", "cluster").agg(F.count(F.lit(1)).alias("size"))
-    totals = sizes.groupBy("setting").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("k"))
     to_cluster = (both.join(lab.select(F.col("id").alias("b"), "setting", F.col("cluster").alias("cb")), "b")
                   .groupBy(F.col("a").alias("id"), "setting", "cb").agg(F.sum("s").alias("ssum")))
+    return _scores(lab, to_cluster)
+
+
+def list_silhouettes(labels: DataFrame, lists: DataFrame) -> DataFrame:
+    """The same scores from the tag lists themselves, without a table of their pairs."""
+    lab = labels.select("setting", "id", "cluster")
+    return _scores(lab, cluster_similarity(tag_sets(lists), lab))
+
+
+def _scores(lab: DataFrame, to_cluster: DataFrame) -> DataFrame:
+    """``(setting, score)`` by each list's sum of similarities ``ssum`` to the clusters ``cb``."""
+    sizes = lab.groupBy("setting", "cluster").agg(F.count(F.lit(1)).alias("size"))
+    totals = sizes.groupBy("setting").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("k"))
     per = (to_cluster.join(lab, ["setting", "id"])
            .join(sizes.select("setting", F.col("cluster").alias("cb"), F.col("size").alias("nb")), ["setting", "cb"]))
     own = per.where(F.col("cb") == F.col("cluster")).select("setting", "id", "ssum")
@@ -126,7 +139,6 @@ def cluster_sizes(labels: DataFrame, k: int = TOP_CLUSTERS) -> DataFrame:
 def cluster_keywords(lists: DataFrame, labels: DataFrame, k_clusters: int = TOP_CLUSTERS,
                      k_words: int = TOP_KEYWORDS) -> DataFrame:
     """The most frequent tags inside each of the largest clusters."""
-    from turnout.operators.tags import tag_sets
     top = cluster_sizes(labels, k_clusters).select("cluster")
     rows = (tag_sets(lists).join(labels.select("id", "cluster"), "id").join(top, "cluster")
             .select("cluster", F.explode("tags").alias("urlkey"))

@@ -123,6 +123,54 @@ def overlap_pairs(sets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         compare, "a long, b long, common long, union_size long, size_a long, size_b long")
 
 
+def cluster_similarity(sets: DataFrame, labels: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``setting, id, cb, ssum``: what the Jaccard similarities of a tag set to the other members
+    of a cluster ``cb`` add up to.  Clusters that share no tag with it have no row.
+
+    ``labels`` has ``setting, id, cluster`` with a row for every setting and id.  The tasks that
+    compare two blocks add up the pairs, so these are never written out.
+    """
+    count = sets.count()
+    marks = labels.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("setting", "cluster"))).alias("marks"))
+    marked = sets.where(F.size("tags") > 0).join(marks, "id")
+
+    def blocks(name: str, rows: int) -> DataFrame:
+        return (marked.groupBy(F.pmod(F.xxhash64("id"), F.lit(math.ceil(count / rows) or 1)).alias("block"))
+                .agg(F.collect_list(F.struct("id", "tags", "marks")).alias(name)).select(name))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                left, right = (batch[side].slice(at, 1).flatten() for side in ("left", "right"))
+                ids, others = (side.field("id").to_numpy(zero_copy_only=False) for side in (left, right))
+                sizes, other_sizes = (side.field("tags").value_lengths().to_numpy(zero_copy_only=False).astype(np.int64) for side in (left, right))
+                marks = right.field("marks").flatten()
+                settings = marks.field("setting").to_numpy(zero_copy_only=False)[:len(marks) // len(others)]
+                clusters = marks.field("cluster").to_numpy(zero_copy_only=False).reshape(len(others), -1)
+                coded = [np.unique(column, return_inverse=True) for column in clusters.T]
+                for i, j, common in shared_tags(left.field("tags"), right.field("tags")):
+                    apart = ids[i] != others[j]
+                    i, j, common = i[apart], j[apart], common[apart]
+                    similarity = common / (sizes[i] + other_sizes[j] - common)
+                    found = []
+                    for setting, (names, code) in zip(settings, coded):
+                        # Sums of all clusters for some of the lists at a time.
+                        part = i // max(1, BATCH // len(names))
+                        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+                        for start, end in zip(cuts, [*cuts[1:], len(i)]):
+                            sums = np.bincount((i[start:end] - i[start]) * len(names) + code[j[start:end]], similarity[start:end])
+                            some = np.flatnonzero(sums)
+                            found.append((np.full(len(some), setting), ids[i[start] + some // len(names)], names[some % len(names)], sums[some]))
+                    if found:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], ["setting", "id", "cb", "ssum"])
+
+    # Blocks of many more lists on one side leave fewer sums.
+    pairs = blocks("left", block_rows).crossJoin(blocks("right", 16 * block_rows))
+    n = math.ceil(count / block_rows) * math.ceil(count / (16 * block_rows))
+    return (dealt(pairs, n).mapInArrow(add_up, "setting int, id long, cb long, ssum double")
+            .groupBy("setting", "id", "cb").agg(F.sum("ssum").alias("ssum")))
+
+
 def jaccard_distance(common: Column, union: Column) -> Column:
     return (union - common) / union
 

@@ -105,7 +105,7 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette of the density clustering, noise as a label."""
     lists, labels = _clusters(spark, data_dir)
-    return clustering.silhouette(labels, _pairs(lists))
+    return clustering.list_silhouettes(labels.withColumn("setting", F.lit(0)), lists).agg(F.first("score").alias("score"))
 
 
 def cluster_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
