@@ -2,7 +2,7 @@
 density clustering and cluster reports.
 
 The distinct lists are numbered once (a checkpointed, range-partitioned
-sort) and the overlapping pairs are checkpointed before they feed several
+sort) and the close pairs are checkpointed before they feed several
 steps, so every job reads each stage once.
 """
 
@@ -48,10 +48,6 @@ def tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_vectors(distinct_tag_lists(spark, data_dir))
 
 
-def _pairs(lists: DataFrame) -> DataFrame:
-    return similarity.overlap_pairs(tags.tag_sets(lists)).checkpoint(eager=True)
-
-
 def jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jaccard distance of every overlapping pair of distinct lists."""
     return similarity.jaccard_pairs(distinct_tag_lists(spark, data_dir))
@@ -109,13 +105,15 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters, noise and silhouette for twelve DBSCAN settings on one pair table."""
+    """Clusters, noise and silhouette for twelve DBSCAN settings on one table of close pairs."""
     lists = distinct_tag_lists(spark, data_dir)
-    return grid_search(lists, _pairs(lists), GRID_EPS, GRID_MIN_SAMPLES)
+    pairs = similarity.overlap_pairs(tags.tag_sets(lists)).where(clustering.within(max(GRID_EPS))).checkpoint(eager=True)
+    return grid_search(lists, pairs, GRID_EPS, GRID_MIN_SAMPLES)
 
 
 def grid_search(lists: DataFrame, pairs: DataFrame, radii: list[float], min_samples: list[int]) -> DataFrame:
-    """One row of figures for each radius and number of samples."""
+    """One row of figures for each radius and number of samples.  ``pairs`` has all pairs of lists
+    within the largest radius."""
     settings = [(eps, least) for eps in radii for least in min_samples]
     labels = clustering.dbscan_grid(lists, pairs, settings).checkpoint(eager=True)
     noise = F.col("cluster") == clustering.NOISE
@@ -123,7 +121,7 @@ def grid_search(lists: DataFrame, pairs: DataFrame, radii: list[float], min_samp
                                            F.count(F.when(noise, 1)).alias("noise"))
     names = lists.sparkSession.createDataFrame([(i, *setting) for i, setting in enumerate(settings)],
                                                "setting int, eps double, min_samples int")
-    found = names.join(counts, "setting", "left").join(clustering.silhouettes(labels, pairs), "setting", "left")
+    found = names.join(counts, "setting", "left").join(clustering.list_silhouettes(labels, lists), "setting", "left")
     return found.select("eps", "min_samples", F.coalesce("clusters", F.lit(0)).alias("clusters"),
                         F.coalesce("noise", F.lit(0)).alias("noise"), F.col("score").alias("silhouette"))
 
