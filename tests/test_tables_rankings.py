@@ -7,6 +7,7 @@ import random
 import pytest
 
 from conftest import assert_same
+from turnout import schema
 from turnout.operators import audit, current, history, rankings, recommend, tables
 from turnout.plans import archive_jobs as jobs
 
@@ -52,6 +53,23 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
 
 
+def test_history_moves_every_state_once(spark):
+    """Made-up venues whose names change within a day, at midnight, back again or not at all."""
+    day = history.DAY_MS
+    named = [(1, day - 2, "a"), (1, day - 1, "a"), (1, day, "a"), (1, day + 1, "b"), (1, day + 1, "a"), (1, 3 * day, "b"),
+             (1, 3 * day + 5, None), (1, 5 * day, "b"), (1, 5 * day, "b"), (2, 7, None), (2, day + 7, None), (2, None, "x"), (None, 7, "x")]
+    rows = [{"rsvp_id": i, "mtime": mtime, "venue": {"venue_id": venue, "venue_name": name}} for i, (venue, mtime, name) in enumerate(named)]
+    rows.append({"rsvp_id": None, "mtime": 8, "venue": {"venue_id": 2, "venue_name": "x"}})
+    found = history.dimension_history(spark.createDataFrame(rows, schema.ARCHIVE), "venue")
+    assert sorted(tuple(row)[:4] for row in found.select("venue_id", "valid_from", "valid_to", "venue_name").collect()) == [
+        (1, day - 2, day + 1, "a"), (1, day + 1, 3 * day + 5, "b"), (1, 3 * day + 5, 5 * day, None), (1, 5 * day, None, "b"),
+        (2, 7, None, None)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan") == 1 and "Join" not in plan
+    shuffles = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange ")
+    assert shuffles == 2  # every state by key and day, then the changes by key
+
+
 def test_busy_members_bring_few_candidates(spark):
     """Made-up members, of whom some attend nearly all groups, compared in blocks of any size."""
     rng = random.Random(5)

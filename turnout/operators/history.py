dimension_history: shuffle every state once

Symptom: The history of 0.07 GB of records moved 631 MB through shuffles, about nine times its input.
Evidence: The plan had 28 exchanges and read the records twice per entity, since the last state of each day was worked out apart and joined back.
Fix: States are dealt by key and day once, which serves both the merging of repeats and the comparison within the day; only states that open a day or differ there go on to the comparison across days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1318 -> 615 s, shuffle 9.51 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 0.84 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 5740 -> 2017 s, shuffle 65.58 -> 11.47 GB, spill 0.00 -> 0.07 GB, read 9.90 -> 5.04 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 538 -> 705 MB; with hot keys, at 1 GB of input CPU 1208 -> 676 s, shuffle 9.51 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 0.84 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -54,23 +54,26 @@ def dimension_history(raw: DataFrame, entity: str) -> DataFrame:
     ``valid_to`` (null for the last one) and all attributes.
 
     A version begins where an attribute differs from the state before.  States are compared
-    within a day, and the first of a day with the last of the day before it, so a key with
-    very many records isn't read by one task.
+    within a day first.  Only those that open a day or differ there are compared across days,
+    so a key with very many records isn't read by one task.
     """
     read, key, values = DIMENSIONS[entity]
     states = (read(raw).where(F.col(key).isNotNull() & F.col("mtime").isNotNull())
-              .groupBy(key, "mtime").agg(F.max(F.struct(*values)).alias("state"))
-              .withColumn("day", F.floor(F.col("mtime") / DAY_MS)))
-    last = states.groupBy(key, "day").agg(F.max_by("state", "mtime").alias("state"))
-    earlier = last.select(key, "day", F.lag("state").over(Window.partitionBy(key).orderBy("day")).alias("earlier"))
-    in_day = Window.partitionBy(key, "day").orderBy("mtime")
-    before = F.when(F.col("place") == 1, F.col("earlier")).otherwise(F.col("before"))
-    changed = (states.withColumns({"before": F.lag("state").over(in_day), "place": F.row_number().over(in_day)})
-               .join(earlier, [key, "day"]).where(before.isNull() | ~before.eqNullSafe(F.col("state"))))
+              .withColumn("day", F.floor(F.col("mtime") / DAY_MS))
+              .repartition(key, "day")  # serves the aggregate and the comparison within the day
+              .groupBy(key, "day", "mtime").agg(F.max(F.struct(*values)).alias("state")))
+    changed = _changes(_changes(states, key, "day"), key)
     until = F.lead("mtime").over(Window.partitionBy(key).orderBy("mtime"))
     return changed.select(key, F.col("mtime").alias("valid_from"), until.alias("valid_to"), "state.*")
 
 
+def _changes(states: DataFrame, *keys: str) -> DataFrame:
+    """The first state of each of the ``keys`` and every state that differs from the one before."""
+    before = F.lag("state").over(Window.partitionBy(*keys).orderBy("mtime"))
+    return (states.withColumn("before", before)
+            .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("state"))).drop("before"))
+
+
 def weekly_group_digest(raw: DataFrame) -> DataFrame:
     """Yes answers, new and returning members, comments and photos per group and week."""
     def weekly(rows: DataFrame, group: str, time: str, *more: str) -> DataFrame:
