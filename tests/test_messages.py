@@ -131,6 +131,23 @@ def test_edge_bodies(spark):
     assert kept.rsvp_id == 2
 
 
+def test_one_whole_value_per_body(spark):
+    """Made-up bodies: whatever stands around the first value makes a body no JSON."""
+    bodies = ["{} {}", "{}x", "{},", "{}, 1", "{}],[{}", '{}},{"v":{}', '{},"w":{}', ",{}", "{}}", "{", '{"guests": 01}', '{"a": "\\q"}', None]
+    bodies += [json.dumps(body) for body in bodies[:-1]]
+    rows = [("rsvps", 0, i, dt.datetime(2017, 6, 1), body) for i, body in enumerate([*bodies, " {} \n", '{"a": 1, "a": "b"}'])]
+    msgs = spark.createDataFrame(rows, schema.MESSAGE)
+    assert {r.kafka_offset: r.reason for r in decode.message_rejects(msgs).collect()} == dict.fromkeys(range(len(bodies)), "not_json")
+    assert {r.kafka_offset for r in decode.decode_messages(msgs).collect()} == {len(bodies), len(bodies) + 1}
+
+
+def test_decoding_costs_what_is_read(spark, sf0001):
+    read = S.decode_messages(spark, sf0001).select("response", "event.event_id")
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # the body and the text in it
+    assert "rsvp_id,LongType" not in plan and "venue_id,LongType" not in plan
+
+
 def test_landing_matches_brute_force(spark, sf001):
     want_land, want_rej = Counter(), Counter()
     for r in _messages(sf001).itertuples():

trending_events: decode messages with less work per body

Symptom: Ranking a feed of 0.03 GB took 1,671 task seconds per GB, 1,127 of them JVM CPU.
Evidence: The stage that decodes the messages took 30 of its task seconds. It built every body twice to rule out text after the value, named the kind of each field up to four times, and cast all fields of a record although three are read.
Fix: The second parse only counts the values, each kind is named once, and each field is cast on its own, so unread ones are left out.
Effect: at 1 GB of input CPU 947 -> 877 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 2086 -> 1617 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 57 -> 38 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 970 -> 827 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -27,11 +27,11 @@ INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 def _variant(text: Column) -> Column:
     """``text`` as a VARIANT, or null unless it is one whole JSON value.
 
-    The parser stops after the first value, so the text is parsed inside an object
-    and inside an array: whatever follows the value breaks at least one of the two.
+    The parser stops after the first value, so the text is parsed inside an object and its
+    values are counted inside an array: whatever follows the value breaks at least one of the two.
     """
     inside = F.call_function("try_parse_json", F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.when(alone, F.call_function("try_variant_get", inside, F.lit("$.v"), F.lit("variant")))
 
 
@@ -75,16 +75,20 @@ def _shadow(dtype: DataType) -> DataType:
     return VariantType()
 
 
-def _leaf_kind_ok(k: Column, dtype: DataType) -> Column:
+def _leaf_ok(leaf: Column, dtype: DataType) -> Column:
+    """Whether a VARIANT leaf is absent, null or of an accepted kind.  The kind is named once
+    for each leaf, since that takes longer than comparing it."""
     if isinstance(dtype, (LongType, IntegerType)):
-        return k.isin(INTEGER_KINDS)
-    if isinstance(dtype, DoubleType):
-        return k.isin(INTEGER_KINDS + ["DOUBLE", "FLOAT"]) | k.startswith("DECIMAL")
-    if isinstance(dtype, BooleanType):
-        return k == "BOOLEAN"
-    if isinstance(dtype, StringType):
-        return k == "STRING"
-    raise TypeError(f"no kind rule for {dtype}")
+        ok = kind(leaf).isin("VOID", *INTEGER_KINDS)
+    elif isinstance(dtype, DoubleType):
+        ok = F.split_part(kind(leaf), F.lit("("), F.lit(1)).isin("VOID", *INTEGER_KINDS, "DOUBLE", "FLOAT", "DECIMAL")
+    elif isinstance(dtype, BooleanType):
+        ok = kind(leaf).isin("VOID", "BOOLEAN")
+    elif isinstance(dtype, StringType):
+        ok = kind(leaf).isin("VOID", "STRING")
+    else:
+        raise TypeError(f"no kind rule for {dtype}")
+    return F.coalesce(ok, F.lit(True))
 
 
 def _leaves_ok(col: Column, dtype: DataType) -> Column:
@@ -95,8 +99,7 @@ def _leaves_ok(col: Column, dtype: DataType) -> Column:
         return out
     if isinstance(dtype, ArrayType):
         return F.coalesce(F.forall(col, lambda e: _leaves_ok(e, dtype.elementType)), F.lit(True))
-    k = kind(col)
-    return col.isNull() | (k == "VOID") | _leaf_kind_ok(k, dtype)
+    return _leaf_ok(col, dtype)
 
 
 def _is_null(node: Column) -> Column:
@@ -149,6 +152,11 @@ def conforms(node: Column, dtype: DataType) -> Column:
     return leaves_conform(leaf_variants(node, dtype), dtype)
 
 
+def typed_field(node: Column, field: StructField) -> Column:
+    """One field of a conforming VARIANT object, cast to its type."""
+    return F.call_function("try_variant_get", node, F.lit(f"$.{field.name}"), F.lit(field.dataType.simpleString()))
+
+
 def as_struct(node: Column, dtype: StructType) -> Column:
     """Cast a conforming VARIANT object to a struct of ``dtype``."""
     return F.call_function("try_variant_get", node, F.lit("$"), F.lit(dtype.simpleString()))

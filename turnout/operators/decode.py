@@ -68,8 +68,9 @@ def decode_messages(msgs: DataFrame, topic: str | None = "rsvps") -> DataFrame:
     c = classify_rsvp_messages(msgs)
     # Exploding a zero- or one-element array keeps the valid rows; unlike a
     # filter, it is not pushed below the parsing, so every body is parsed once.
-    kept = c.select(*MESSAGE_KEYS, F.explode(F.when(F.col("_reason").isNull(), F.array("_rec"))).alias("_r"))
-    return kept.select(*MESSAGE_KEYS, *[F.col(f"_r.{f}").alias(f) for f in RSVP_FIELDS])
+    # Each field is cast on its own, so a job pays for those it reads.
+    kept = c.select(*MESSAGE_KEYS, F.explode(F.when(F.col("_reason").isNull(), F.array("_v"))).alias("_r"))
+    return kept.select(*MESSAGE_KEYS, *[M.typed_field(F.col("_r"), f).alias(f.name) for f in schema.RSVP])
 
 
 def message_rejects(msgs: DataFrame, topic: str | None = "rsvps") -> DataFrame:
