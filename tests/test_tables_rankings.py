@@ -86,3 +86,10 @@ def test_busy_members_bring_few_candidates(spark):
         got = {(r.member_id, r.because, r.group_id): r.similarity for r in recommend.candidates(attended, 3, block).collect()}
         assert got.items() >= want.items()
     assert {*recommend.candidates(attended, 3).select("member_id", "because", "group_id").collect()} == want.keys()
+
+
+def test_candidates_are_shuffled_once(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(recommend, "RANKED_CANDIDATES", 50)  # more than one task ranks them
+    plan = jobs.group_recommendations(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    ranking = plan.split("MapInArrow")[0]
+    assert ranking.count("Exchange ") == 1 and "hashpartitioning(member_id" in ranking

group_recommendations: shuffle candidates once, by member

Symptom: Shuffle and CPU grew faster than the attendances: ten copies of the archive whose members share groups moved 18 times as much.
Evidence: On 0.07 GB, 217 MB were shuffled. The candidates went by member and group first and by member again for the ranks, and on the ten copies they made up 2,895 of 3,792 MB and spilled.
Fix: Candidates are dealt by member once, which serves both steps, to as many tasks as their number needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 957 -> 818 s, shuffle 4.04 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 14746 -> 9941 s, shuffle 68.46 -> 36.83 GB, spill 46.05 -> 28.11 GB, read 1.06 -> 1.06 GB, longest task 414 -> 237 s, peak JVM execution memory of a task 3053 -> 2181 MB; with hot keys, at 1 GB of input CPU 1078 -> 613 s, shuffle 4.04 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -25,6 +25,8 @@ from turnout.operators.similarity import dealt
 GROUPS_PER_MEMBER = 10
 #: Attendances that a task looks groups up in.
 BLOCK_ATTENDANCES = 1 << 22
+#: Candidates that a task ranks, about.
+RANKED_CANDIDATES = 1 << 18
 #: Attendances that are counted at once.
 BATCH = 1 << 20
 
@@ -85,8 +87,11 @@ def _pick(members: np.ndarray, groups: pa.Array, others: pa.Array, k: int) -> It
 
 def candidates(attended: DataFrame, k: int = GROUPS_PER_MEMBER, block_attendances: int = BLOCK_ATTENDANCES) -> DataFrame:
     """``member_id, group_id, similarity, because`` with, for each attended group, the groups
-    most similar to it that the member doesn't attend: the first ``k`` of each block."""
-    n = math.ceil(attended.count() / block_attendances) or 1
+    most similar to it that the member doesn't attend: the first ``k`` of each block.
+
+    They are dealt by member, which serves both the best of each group and the ranks."""
+    attendances = attended.count()
+    n = math.ceil(attendances / block_attendances) or 1
     rows = max(n, 2 * attended.sparkSession.sparkContext.defaultParallelism)
     groups = attended.groupBy("group_id").agg(F.collect_list("member_id").alias("members"))
 
@@ -105,8 +110,9 @@ def candidates(attended: DataFrame, k: int = GROUPS_PER_MEMBER, block_attendance
                     yield pa.RecordBatch.from_pydict({"member_id": member, "group_id": other_ids[other],
                                                       "similarity": similarity, "because": ids[group]})
 
-    return dealt(blocks("groups", rows).crossJoin(blocks("others", n)), rows * n).mapInArrow(
+    found = dealt(blocks("groups", rows).crossJoin(blocks("others", n)), rows * n).mapInArrow(
         compare, "member_id long, group_id long, similarity double, because long")
+    return found.repartition(math.ceil(attendances * n * k / RANKED_CANDIDATES) or 1, "member_id")
 
 
 def recommend_groups(raw: DataFrame, k: int = GROUPS_PER_MEMBER, block_attendances: int = BLOCK_ATTENDANCES) -> DataFrame:
